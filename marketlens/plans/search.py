@@ -232,3 +232,128 @@ def recommend_gear(spark: SparkSession, tables_dir: str, realm: str | None = Non
     out = card.join(avg, "item", "left")
     return out.select("realm", "realm_id", "auc", "item", "Name", "MP", "SP", "Seller", "Item Level",
                       "avg_buyout", format_price("avg_buyout").alias("avg_text"))
+
+
+def _picks(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    requests = _requests(spark, tables_dir)
+    market = catalogued_market(spark, tables_dir)
+    picks = ops.first_pick_per_request(
+        requests.select("request_id", "realm_name", "item_class", "level"), market)
+    return requests, picks
+
+
+ELIGIBLE_PAIRS_SQL = f"""{CATALOGUED_MARKET_SQL},
+e AS (SELECT r.request_id, mk.realm_id, mk.auc, mk.item, mk.itemLevel, mk.buyout
+      FROM search_requests r JOIN mk ON r.realm_name IS NOT DISTINCT FROM mk.ownerRealm
+       AND r.item_class IS NOT DISTINCT FROM mk.itemClass AND mk.requiredLevel <= r.level)"""
+
+
+def unmatched_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged searches the current market could not serve (unmet demand)."""
+    requests, picks = _picks(spark, tables_dir)
+    return ops.unmatched_requests(requests, picks).select(
+        "request_id", "realm_name", "item_class", "level", "character_id")
+
+
+UNMATCHED_SEARCHES_SQL = f"""{ELIGIBLE_PAIRS_SQL}
+SELECT request_id, realm_name, item_class, level, character_id FROM search_requests
+WHERE request_id NOT IN (SELECT request_id FROM e)"""
+
+
+def search_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search demand per realm and item class, with how many searches went unserved."""
+    requests, picks = _picks(spark, tables_dir)
+    return ops.search_demand(requests, picks)
+
+
+SEARCH_DEMAND_SQL = f"""{ELIGIBLE_PAIRS_SQL}
+SELECT realm_name, item_class, count(*) AS n_requests, count(DISTINCT character_id) AS n_characters,
+       count(*) FILTER (WHERE character_id IS NULL) AS n_anonymous,
+       count(*) FILTER (WHERE request_id NOT IN (SELECT request_id FROM e)) AS n_unmatched
+FROM search_requests GROUP BY realm_name, item_class"""
+
+
+def best_equipment(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """For each search, the ``k`` strongest usable current listings by item level."""
+    requests = _requests(spark, tables_dir)
+    return ops.best_equipment(requests, catalogued_market(spark, tables_dir), k)
+
+
+BEST_EQUIPMENT_SQL = f"""{ELIGIBLE_PAIRS_SQL}
+SELECT request_id, CAST(rank AS INTEGER) AS rank, realm_id, auc, item, itemLevel, buyout FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY itemLevel DESC, auc, realm_id) AS rank
+  FROM e) WHERE rank <= 3"""
+
+
+def recommendation_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one-sentence recommendation shown for each logged search."""
+    return ops.recommendation_sentences(recommend_gear_batch(spark, tables_dir))
+
+
+RECOMMENDATION_SENTENCES_SQL = f"""WITH b AS ({RECOMMEND_GEAR_BATCH_SQL})
+SELECT request_id, CASE WHEN auc IS NULL THEN
+  'No item found for a level [' || coalesce(CAST(level AS VARCHAR), 'none') || '] on [' ||
+  coalesce(realm_name, 'none') || '].'
+ELSE 'The best item for a level [' || coalesce(CAST(level AS VARCHAR), 'none') || '] on [' ||
+  coalesce(realm_name, 'none') || '] is [' || coalesce(Name, 'none') || '] (min bid ' ||
+  coalesce(CAST(MP AS VARCHAR), 'none') || ', buyout ' || coalesce(CAST(SP AS VARCHAR), 'none') ||
+  ', seller ' || coalesce(Seller, 'none') || ', item level ' ||
+  coalesce(CAST("Item Level" AS VARCHAR), 'none') || ') with average asking price of [' ||
+  coalesce(printf('%.2f', avg_buyout), 'none') || '].' END AS sentence FROM b"""
+
+
+def relevant_listings(spark: SparkSession, tables_dir: str, realm: str | None = None,
+                      item_class: int | None = 4, level: int | None = 60,
+                      character_class: str | None = "Mage") -> DataFrame:
+    """Eligible equipment carrying a stat the character class cares about.
+
+    With no realm given, the seller realm with the most current catalogued
+    listings of the class is used.
+    """
+    market = catalogued_market(spark, tables_dir,
+                               ["name", "itemClass", "requiredLevel", "itemLevel", "bonusStats"])
+    prefs = read_table(spark, tables_dir, "class_stat_prefs")
+    if realm is None:
+        top = (market.where(F.col("itemClass").eqNullSafe(F.lit(item_class)))
+               .where(F.col("ownerRealm").isNotNull())
+               .groupBy("ownerRealm").agg(F.count(F.lit(1)).alias("n"))
+               .orderBy(F.desc("n"), "ownerRealm").limit(1).select("ownerRealm"))
+        rows = market.join(top, "ownerRealm", "left_semi").where(
+            F.col("itemClass").eqNullSafe(F.lit(item_class).cast("int"))
+            & (F.col("requiredLevel") <= F.lit(level).cast("int")))
+    else:
+        rows = market.where(ops.eligible(F.lit(realm).cast("string"),
+                                         F.lit(item_class).cast("int"), F.lit(level).cast("int")))
+    return ops.relevant_listings(rows, prefs, character_class)
+
+
+RELEVANT_LISTINGS_SQL = f"""{CATALOGUED_MARKET_SQL},
+top AS (SELECT ownerRealm FROM mk WHERE itemClass = 4 AND ownerRealm IS NOT NULL
+        GROUP BY ownerRealm ORDER BY count(*) DESC, ownerRealm LIMIT 1),
+el AS (SELECT * FROM mk WHERE ownerRealm = (SELECT ownerRealm FROM top) AND itemClass = 4
+       AND requiredLevel <= 60),
+st AS (SELECT el.realm_id, el.auc, unnest(el.bonusStats).stat AS stat FROM el),
+w AS (SELECT DISTINCT stat FROM class_stat_prefs WHERE lower(trim(character_class)) = 'mage'
+      AND stat IS NOT NULL),
+m AS (SELECT realm_id, auc, list_sort(list_distinct(list(st.stat))) AS matched_stats
+      FROM st JOIN w ON st.stat = w.stat GROUP BY realm_id, auc)
+SELECT el.realm_id, el.auc, el.item, el.name, el.itemLevel, el.buyout, m.matched_stats
+FROM el JOIN m ON el.realm_id = m.realm_id AND el.auc = m.auc"""
+
+
+def class_stat_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tell each character which two stats its class cares about most."""
+    return ops.class_stat_advice(read_table(spark, tables_dir, "characters"),
+                                 read_table(spark, tables_dir, "class_stat_prefs"))
+
+
+CLASS_STAT_ADVICE_SQL = """WITH p AS (SELECT lower(trim(character_class)) AS k, min(character_class) AS cls,
+  max(CASE WHEN pos = 0 THEN coalesce(CASE WHEN stat BETWEEN 0 AND 7 THEN
+      ['', '', '', 'Agility', '', 'Intellect', '', 'Stamina'][stat + 1] END, '') END) AS a,
+  max(CASE WHEN pos = 1 THEN coalesce(CASE WHEN stat BETWEEN 0 AND 7 THEN
+      ['', '', '', 'Agility', '', 'Intellect', '', 'Stamina'][stat + 1] END, '') END) AS b
+  FROM class_stat_prefs GROUP BY 1)
+SELECT c.character_id, p.cls AS character_class,
+  CASE WHEN p.cls IS NOT NULL THEN 'As a [' || p.cls || '], you care most about [' ||
+    coalesce(p.a, '') || '], and [' || coalesce(p.b, '') || '].' END AS advice
+FROM characters c LEFT JOIN p ON lower(trim(c.character_class)) = p.k"""
