@@ -198,3 +198,9 @@ def approx_item_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_history(_history(spark, tables_dir))
+
+
+def robust_item_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each item's typical unit price after repeatedly discarding outlying asking prices."""
+    listings = latest_listings(_history(spark, tables_dir), ops.PRICE_COLUMNS)
+    return ops.robust_item_prices(listings)
