@@ -43,9 +43,9 @@ def listing_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 LIFETIMES_CTE = f"""{MARKET_PREFIX},
 newest AS (SELECT realm_id, max(scan_ts) AS realm_last FROM listing_history GROUP BY realm_id),
-life AS (SELECT h.realm_id, auc, arg_max(item, scan_ts) AS item, arg_max(owner, scan_ts) AS owner,
-            arg_max(time_left, scan_ts) AS time_left, arg_max(ownerRealm, scan_ts) AS ownerRealm,
-            arg_max(buyout, scan_ts) AS buyout,
+life AS (SELECT h.realm_id, auc, arg_max_null(item, scan_ts) AS item, arg_max_null(owner, scan_ts) AS owner,
+            arg_max_null(time_left, scan_ts) AS time_left, arg_max_null(ownerRealm, scan_ts) AS ownerRealm,
+            arg_max_null(buyout, scan_ts) AS buyout,
             min(scan_ts) AS first_seen, max(scan_ts) AS last_seen, count(DISTINCT scan_ts) AS n_scans
          FROM h GROUP BY h.realm_id, auc),
 lt AS (SELECT life.*, CAST(floor(epoch(last_seen - first_seen) / 3600) AS BIGINT) AS hours_up,
@@ -75,7 +75,7 @@ def undercut_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 UNDERCUT_LISTINGS_SQL = f"""{MARKET_PREFIX},
-l AS (SELECT realm_id, auc, arg_max(item, scan_ts) AS item, min(scan_ts) AS first_seen,
+l AS (SELECT realm_id, auc, arg_max_null(item, scan_ts) AS item, min(scan_ts) AS first_seen,
          max(scan_ts) AS last_seen
       FROM h GROUP BY realm_id, auc),
 f AS (SELECT h.realm_id, h.auc, {UNIT_PRICE} AS price FROM h
@@ -113,7 +113,7 @@ def price_history(spark: SparkSession, tables_dir: str, period: str = "1 day") -
 
 PRICE_HISTORY_SQL = f"""{MARKET_PREFIX},
 p AS (SELECT realm_id, item, auc, timezone('UTC', date_trunc('day', timezone('UTC', scan_ts))) AS period_start,
-         arg_max({UNIT_PRICE}, scan_ts) AS price FROM h WHERE item IS NOT NULL
+         arg_max_null({UNIT_PRICE}, scan_ts) AS price FROM h WHERE item IS NOT NULL
       GROUP BY ALL),
 g AS (SELECT realm_id, item, period_start, count(*) AS n_listings, min(price) AS min_price,
          avg(price) AS avg_price, max(price) AS max_price FROM p WHERE price IS NOT NULL GROUP BY ALL)
@@ -128,7 +128,7 @@ def price_change_alerts(spark: SparkSession, tables_dir: str, threshold: float =
 
 PRICE_CHANGE_ALERTS_SQL = f"""{MARKET_PREFIX},
 p AS (SELECT realm_id, auc, item, CAST(timezone('UTC', scan_ts) AS DATE) AS day,
-         arg_max({UNIT_PRICE}, scan_ts) AS price FROM h WHERE item IS NOT NULL GROUP BY ALL),
+         arg_max_null({UNIT_PRICE}, scan_ts) AS price FROM h WHERE item IS NOT NULL GROUP BY ALL),
 d AS (SELECT item, day, median(price) AS median FROM p WHERE price IS NOT NULL GROUP BY ALL)
 SELECT d.item, d.day, d.median, y.median AS prev_median, d.median / y.median - 1 AS change
 FROM d JOIN d y ON y.item = d.item AND y.day = d.day - 1
@@ -141,7 +141,7 @@ def realm_market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REALM_MARKET_SUMMARY_SQL = f"""{MARKET_PREFIX},
-a AS (SELECT realm_id, CAST(timezone('UTC', scan_ts) AS DATE) AS day, auc, arg_max(buyout, scan_ts) AS buyout
+a AS (SELECT realm_id, CAST(timezone('UTC', scan_ts) AS DATE) AS day, auc, arg_max_null(buyout, scan_ts) AS buyout
       FROM h GROUP BY ALL),
 s AS (SELECT realm_id, CAST(timezone('UTC', scan_ts) AS DATE) AS day, count(DISTINCT scan_ts) AS n_scans,
          count(DISTINCT CASE WHEN owner IS NOT NULL THEN (owner, ownerRealm) END) AS n_sellers
