@@ -233,50 +233,51 @@ def robust_item_prices(listings: DataFrame, spread: float = 3.0) -> DataFrame:
     Each pass takes the median ``m`` of an item's remaining prices and the
     median ``d`` of their distances from it, and drops every price farther
     than ``spread * d``; an item stops when ``d`` is 0 or nothing was
-    dropped.  Prices are kept as distinct ``(item, price, count)`` rows, so
-    each pass is a pair of weighted exact medians over the whole table --
-    distributed aggregates, never one item's rows in one task.  The loop
-    runs until no item changes, with the working table checkpointed to the
-    shared checkpoint folder each pass to keep the plan short.
+    dropped.  What remains of an item is always a contiguous range of its
+    prices, so between passes only ``(lo, hi)`` per item is carried; the
+    distinct ``(item, price, count)`` points are computed and checkpointed
+    once.  Each pass is a pair of weighted exact medians over the items
+    still changing -- distributed aggregates, never one item's rows in one
+    task -- and the loop runs until no item changes.
     """
     from marketlens.session import checkpoint_dir
 
-    spark = listings.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(listings.sparkSession)
     rows = priced(listings).where(F.col("item").isNotNull() & F.col("price").isNotNull())
-    points = rows.groupBy("item", "price").agg(F.count(F.lit(1)).alias("n"))
-    state = points.withColumn("kept", F.lit(True)).checkpoint()
-    status = (points.select("item").distinct()
-              .withColumn("rounds", F.lit(0)).withColumn("done", F.lit(False))).checkpoint()
-    while True:
-        active = state.where("kept").join(status.where(~F.col("done")).select("item"), "item",
-                                          "left_semi")
-        med = active.groupBy("item").agg(
-            F.percentile("price", F.lit(0.5), F.col("n")).alias("m"))
-        dev = active.join(med, "item").withColumn("dev", F.abs(F.col("price") - F.col("m")))
+    points = rows.groupBy("item", "price").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    status = (points.groupBy("item")
+              .agg(F.min("price").alias("lo"), F.max("price").alias("hi"))
+              .withColumn("rounds", F.lit(0)).withColumn("done", F.lit(False))
+              .withColumn("m", F.lit(None).cast("double"))).checkpoint()
+    while not status.where(~F.col("done")).isEmpty():
+        active = status.where(~F.col("done")).select("item", "lo", "hi")
+        cur = (points.join(active, "item")
+               .where((F.col("price") >= F.col("lo")) & (F.col("price") <= F.col("hi")))
+               .select("item", "price", "n"))
+        med = cur.groupBy("item").agg(F.percentile("price", F.lit(0.5), F.col("n")).alias("m"))
+        dev = cur.join(med, "item").withColumn("dev", F.abs(F.col("price") - F.col("m")))
         mad = dev.groupBy("item").agg(F.percentile("dev", F.lit(0.5), F.col("n")).alias("d"))
-        flagged = dev.join(mad, "item").withColumn(
-            "drop", (F.col("d") > 0) & (F.col("dev") > F.lit(spread) * F.col("d")))
-        per_item = flagged.groupBy("item").agg(F.max("drop").alias("dropped"))
-        drops = flagged.where("drop").select("item", "price", F.lit(True).alias("_drop"))
-        state = (state.join(drops, ["item", "price"], "left")
-                 .select("item", "price", "n",
-                         (F.col("kept") & F.col("_drop").isNull()).alias("kept"))).checkpoint()
-        status = (status.join(per_item, "item", "left")
+        drop = (F.col("d") > 0) & (F.col("dev") > F.lit(spread) * F.col("d"))
+        step = (dev.join(mad, "item").withColumn("drop", drop)
+                .groupBy("item")
+                .agg(F.max("drop").alias("dropped"), F.first("m").alias("m_now"),
+                     F.min(F.when(~F.col("drop"), F.col("price"))).alias("lo_now"),
+                     F.max(F.when(~F.col("drop"), F.col("price"))).alias("hi_now")))
+        dropped = F.coalesce(F.col("dropped"), F.lit(False))
+        status = (status.join(step, "item", "left")
                   .select("item",
-                          (F.col("rounds") + F.coalesce(F.col("dropped"), F.lit(False)).cast("int"))
-                          .alias("rounds"),
-                          (F.col("done") | ~F.coalesce(F.col("dropped"), F.lit(False))).alias("done"))
-                  ).checkpoint()
-        if status.where(~F.col("done")).limit(1).count() == 0:
-            break
-    kept = state.where("kept")
+                          F.when(dropped, F.col("lo_now")).otherwise(F.col("lo")).alias("lo"),
+                          F.when(dropped, F.col("hi_now")).otherwise(F.col("hi")).alias("hi"),
+                          (F.col("rounds") + dropped.cast("int")).alias("rounds"),
+                          (F.col("done") | ~dropped).alias("done"),
+                          F.coalesce(F.col("m_now"), F.col("m")).alias("m"))).checkpoint()
+    kept = (points.join(status.select("item", "lo", "hi"), "item")
+            .where((F.col("price") >= F.col("lo")) & (F.col("price") <= F.col("hi"))))
     final = kept.groupBy("item").agg(
-        F.percentile("price", F.lit(0.5), F.col("n")).alias("robust_median"),
         (F.sum(F.col("price") * F.col("n")) / F.sum("n")).alias("robust_mean"),
         F.sum("n").alias("n_kept"))
-    totals = state.groupBy("item").agg(F.sum("n").alias("_total"))
-    return (final.join(totals, "item").join(status.select("item", "rounds"), "item")
-            .select("item", "robust_median", "robust_mean", "n_kept",
+    totals = points.groupBy("item").agg(F.sum("n").alias("_total"))
+    return (final.join(totals, "item").join(status.select("item", "rounds", "m"), "item")
+            .select("item", F.col("m").alias("robust_median"), "robust_mean", "n_kept",
                     (F.col("_total") - F.col("n_kept")).alias("n_dropped"),
                     F.col("rounds").cast("int").alias("rounds")))
