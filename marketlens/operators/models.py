@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -117,10 +117,9 @@ def sale_model(features: DataFrame, cutoff: dt.datetime):
     """Logistic model of ``ended early`` vs ``expired`` on listings that ended before ``cutoff``."""
     train = (features.where((F.col("status") != "active") & (F.col("last_seen") < F.lit(cutoff)))
              .withColumn("label", (F.col("status") == "ended_early").cast("double")))
-    assembler = VectorAssembler(inputCols=SALE_FEATURES, outputCol="raw")
-    scaler = StandardScaler(inputCol="raw", outputCol="features")
-    lr = LogisticRegression(maxIter=50, regParam=0.001)
-    return Pipeline(stages=[assembler, scaler, lr]).fit(train)
+    assembler = VectorAssembler(inputCols=SALE_FEATURES, outputCol="features")
+    lr = LogisticRegression(maxIter=50, regParam=0.001, standardization=True)
+    return Pipeline(stages=[assembler, lr]).fit(train)
 
 
 def score_sales(model, features: DataFrame) -> DataFrame:
@@ -129,8 +128,15 @@ def score_sales(model, features: DataFrame) -> DataFrame:
 
 
 def sale_likelihood(history: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """Probability that each active listing ends early (sells) rather than expires."""
-    feats = sale_features(history, cutoff)
+    """Probability that each active listing ends early (sells) rather than expires.
+
+    The per-listing features feed both training and scoring, so they are
+    checkpointed once to the shared checkpoint folder.
+    """
+    from marketlens.session import checkpoint_dir
+
+    checkpoint_dir(history.sparkSession)
+    feats = sale_features(history, cutoff).checkpoint()
     model = sale_model(feats, cutoff)
     return score_sales(model, feats.where(F.col("status") == "active")).select(
         "realm_id", "auc", "p_sell")

@@ -25,6 +25,13 @@ from marketlens.streaming.common import overwrite_partitions, table_or_empty, wi
 OFFER_BUCKETS = 64
 
 
+def touched_values(batch: DataFrame, column: str) -> list:
+    """Distinct values of a partition column in a micro-batch, so that only those
+    partitions are read back.  The list is bounded by the number of realms or
+    buckets, never by the data."""
+    return [r[0] for r in batch.select(column).distinct().collect()]
+
+
 def merge_latest_market(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Per realm, the rows of the newest scan among the stored and incoming rows.
 
@@ -42,9 +49,9 @@ def start_latest_market(spark: SparkSession, rows: DataFrame, table_dir: str, ch
     checkpoint_dir(spark)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        realms = batch.select("realm_id").distinct()
-        stored = (table_or_empty(spark, table_dir, schemas.HISTORY)
-                  .join(realms, "realm_id", "left_semi"))
+        realms = touched_values(batch, "realm_id")
+        stored = table_or_empty(spark, table_dir, schemas.HISTORY).where(
+            F.col("realm_id").isin(realms))
         merged = merge_latest_market(stored, batch).checkpoint()
         overwrite_partitions(merged, table_dir, "realm_id")
 
@@ -79,9 +86,8 @@ def start_offer_upserts(spark: SparkSession, events: DataFrame, table_dir: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("bucket", offer_bucket())
-        buckets = batch.select("bucket").distinct()
-        stored = (table_or_empty(spark, table_dir, STORED_OFFER)
-                  .join(buckets, "bucket", "left_semi"))
+        stored = table_or_empty(spark, table_dir, STORED_OFFER).where(
+            F.col("bucket").isin(touched_values(batch, "bucket")))
         touched = stored.join(batch.select("offer_id").distinct(), "offer_id", "left_semi")
         untouched = stored.join(batch.select("offer_id").distinct(), "offer_id", "left_anti")
         merged = (offer_ops.merge_offers(touched, batch.drop("bucket"))
@@ -139,8 +145,8 @@ def start_listing_endings(spark: SparkSession, rows: DataFrame, state_dir: str,
     newest_dir = f"{state_dir}/realm_newest"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        realms = batch.select("realm_id").distinct()
-        stored = table_or_empty(spark, spans_dir, SPAN).join(realms, "realm_id", "left_semi")
+        stored = table_or_empty(spark, spans_dir, SPAN).where(
+            F.col("realm_id").isin(touched_values(batch, "realm_id")))
         touched = stored.join(batch.select(*LISTING_KEY).distinct(), LISTING_KEY, "left_semi")
         untouched = stored.join(batch.select(*LISTING_KEY).distinct(), LISTING_KEY, "left_anti")
         merged = merge_spans(touched, batch)
