@@ -170,3 +170,26 @@ def read_listing_endings(spark: SparkSession, state_dir: str) -> DataFrame:
         .otherwise(F.lit("ended_early"))
     return ended.select("realm_id", "auc", "item", "first_seen", "last_seen",
                         F.size("scans").cast("long").alias("n_scans"), status.alias("status"))
+
+
+def start_search_matches(spark: SparkSession, requests: DataFrame, versions: DataFrame,
+                         output_dir: str, checkpoint: str,
+                         available_now: bool = False) -> StreamingQuery:
+    """Answer search requests as they arrive against the market known at request time.
+
+    ``versions`` is ``operators.search.market_versions`` (checkpoint it once).
+    Each micro-batch's answers are written under its own batch id, so a
+    replayed batch replaces its own output instead of adding to it.
+    """
+    from marketlens.operators.search import picks_at_request_time
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        out = picks_at_request_time(batch, versions)
+        out.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+
+    writer = requests.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, available_now).start()
+
+
+def read_search_matches(spark: SparkSession, output_dir: str) -> DataFrame:
+    return spark.read.parquet(output_dir).select("request_id", "realm_id", "auc", "item")
