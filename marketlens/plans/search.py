@@ -357,3 +357,15 @@ SELECT c.character_id, p.cls AS character_class,
   CASE WHEN p.cls IS NOT NULL THEN 'As a [' || p.cls || '], you care most about [' ||
     coalesce(p.a, '') || '], and [' || coalesce(p.b, '') || '].' END AS advice
 FROM characters c LEFT JOIN p ON lower(trim(c.character_class)) = p.k"""
+
+
+RECOMMEND_GEAR_SQL = f"""{CATALOGUED_MARKET_SQL},
+top AS (SELECT ownerRealm FROM mk WHERE itemClass = 2 AND ownerRealm IS NOT NULL
+        GROUP BY ownerRealm ORDER BY count(*) DESC, ownerRealm LIMIT 1),
+p AS (SELECT * FROM mk WHERE ownerRealm = (SELECT ownerRealm FROM top) AND itemClass = 2
+      AND requiredLevel <= 20 ORDER BY auc, realm_id LIMIT 1),
+av AS (SELECT item, avg(buyout) AS avg_buyout FROM lat WHERE item IS NOT NULL GROUP BY item)
+SELECT p.ownerRealm AS realm, p.realm_id, p.auc, p.item, p.name AS Name, p.bid AS MP, p.buyout AS SP,
+       p.owner AS Seller, p.itemLevel AS "Item Level", av.avg_buyout,
+       CASE WHEN av.avg_buyout IS NULL THEN NULL ELSE printf('%.2f', av.avg_buyout) END AS avg_text
+FROM p LEFT JOIN av ON p.item = av.item"""
