@@ -66,9 +66,13 @@ def item_value_estimate(history: DataFrame, items: DataFrame) -> DataFrame:
     equipment = items.where(F.col("itemClass").isin(*EQUIPMENT_CLASSES))
     feats = _item_features(equipment)
     targets = item_value_targets(history, items)
+    from marketlens.session import checkpoint_dir
+
+    checkpoint_dir(history.sparkSession)
+    # several fitting passes read the training set: compute it once
     train = (feats.join(targets, "id")
              .where(F.col("id") % HOLDOUT_MODULUS != 0)
-             .withColumn("label", F.log("target")))
+             .withColumn("label", F.log("target"))).checkpoint()
     encoder = OneHotEncoder(inputCols=["cls", "sub", "inv"], outputCols=["cls_v", "sub_v", "inv_v"],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=["ilvl", "ilvl2", "rlvl", "rlvl_missing", "dps", "n_stats",

@@ -244,7 +244,10 @@ def robust_item_prices(listings: DataFrame, spread: float = 3.0) -> DataFrame:
 
     checkpoint_dir(listings.sparkSession)
     rows = priced(listings).where(F.col("item").isNotNull() & F.col("price").isNotNull())
-    points = rows.groupBy("item", "price").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    # hash-partitioned by item once, so each pass's per-item medians and joins
+    # reuse the partitioning instead of shuffling the points again
+    points = (rows.groupBy("item", "price").agg(F.count(F.lit(1)).alias("n"))
+              .repartition("item").checkpoint())
     status = (points.groupBy("item")
               .agg(F.min("price").alias("lo"), F.max("price").alias("hi"))
               .withColumn("rounds", F.lit(0)).withColumn("done", F.lit(False))
