@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.operators import characters as ops
 from marketlens.operators.market import catalog, current_market, with_items
@@ -91,14 +90,3 @@ def budget_gear_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per character, the upgrade set with the largest total item-level gain within money."""
     characters, slots, market = _upgrade_inputs(spark, tables_dir)
     return ops.budget_gear_plan(characters, slots, market)
-
-
-def upgrade_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All upgrade candidates (used to check plans)."""
-    _, slots, market = _upgrade_inputs(spark, tables_dir)
-    return ops.upgrade_candidates(slots, ops.upgrade_offers(market, 1 << 30)).select(
-        "character_id", "money", "inventoryType", "auc", "gain", "buyout")
-
-
-def only_usable(df: DataFrame) -> DataFrame:
-    return df.where(F.col("level").isNotNull() & F.col("money").isNotNull())

@@ -4,9 +4,7 @@ import datetime as dt
 from decimal import Decimal
 import itertools
 
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.operators import characters, offers, pricing, search
