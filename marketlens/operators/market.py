@@ -50,14 +50,29 @@ def newest_scans(history: DataFrame) -> DataFrame:
     return history.groupBy("realm_id").agg(F.max("scan_ts").alias("scan_ts"))
 
 
+def newest_scan_hours(history: DataFrame) -> list:
+    """The distinct newest scan hours over all realms (at most one per realm)."""
+    newest = newest_scans(history.select("realm_id", "scan_ts"))
+    return [r[0] for r in newest.select("scan_ts").distinct().collect()]
+
+
 def current_market(history: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Every row of each realm's newest scan, repeats once.
 
     This is each realm's newest scan, not each listing's newest row: a
     listing missing from that scan is gone.  ``columns`` prunes the scan.
+
+    The newest scan hours (a list bounded by the number of realms) are
+    fetched first and pushed into the scan as ``scan_ts IN (...)``: the
+    history lands in time order, so Parquet row-group statistics skip
+    nearly all of it, and only the semi-join to each realm's own newest hour
+    runs on what is left.
     """
     cols = _with_keys(columns, SCAN_KEY)
     h = history if cols is None else history.select(*cols)
+    hours = newest_scan_hours(history)
+    if hours:
+        h = h.where(F.col("scan_ts").isin(hours))
     newest = newest_scans(history.select("realm_id", "scan_ts"))
     return h.join(newest, ["realm_id", "scan_ts"], "left_semi").dropDuplicates(LISTING_KEY)
 

@@ -119,3 +119,9 @@ def test_item_filter_reaches_the_scan(spark):
     df = pricing.price_trend(spark, data_dir("sf0.001"), item=800101)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(item), EqualTo(item,800101)]" in plan
+
+
+def test_current_market_scan_skips_old_scans(spark):
+    df = pricing.cheapest_listings(spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(scan_ts," in plan
