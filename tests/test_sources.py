@@ -115,3 +115,46 @@ def test_database_round_trip_with_null_keys(spark, tmp_dir):
                                                      driver=DERBY)
         assert sorted(r.auc or -1 for r in again.collect()) == [-1, 101, 5000]
         assert cat.count() == 1
+
+
+def test_append_pages_to_history_twice_adds_nothing(spark, tmp_dir):
+    from marketlens.operators.market import SCAN_KEY
+
+    history_path = os.path.join(tmp_dir, "history")
+    start = spark.createDataFrame(
+        [("11", dt.datetime(2026, 3, 2, 1), 101, 1, None, None, 80, 90, None, 1, "LONG", "a", "b",
+          dt.datetime(2026, 3, 2, 1, 5))], schemas.HISTORY)
+    start.write.partitionBy("realm_id").parquet(history_path)
+    pages = spark.createDataFrame([
+        ("cr11/20260302T01-p000.json", dt.datetime(2026, 3, 2, 1, 9),
+         (("https://example.test/data/game/realm/11/auctions",),),
+         [(101, (1, None), 99, 99, None, 1, "LONG", "x", "y"),      # key already present
+          (102, (2, []), None, 5, None, 1, "SHORT", "x", "y")]),
+        ("cr11/20260302T02-p000.json", dt.datetime(2026, 3, 2, 2, 9),
+         (("https://example.test/data/game/realm/11/auctions",),),
+         [(101, (1, None), 85, 90, None, 1, "LONG", "a", "b"), (None, None, 1, 1, None, 1, "LONG", None, None)]),
+    ], schemas.SNAPSHOT_PAGE)
+    assert feeds.append_pages_to_history(spark, history_path, pages) == 2
+    assert feeds.append_pages_to_history(spark, history_path, pages) == 0
+    table = spark.read.schema(schemas.HISTORY).parquet(history_path)
+    rows = table.collect()
+    assert len(rows) == 3
+    assert table.select(*SCAN_KEY).distinct().count() == 3
+    kept = [r for r in rows if r.auc == 101 and r.scan_ts == dt.datetime(2026, 3, 2, 1)][0]
+    assert kept.bid == 80   # the hour already in the history keeps its row
+
+
+def test_snapshot_quarantine_names_broken_rules(spark, tmp_dir):
+    tables = os.path.join(tmp_dir, "tables")
+    pages = spark.createDataFrame([
+        ("cr11/20260302T01-p000.json", dt.datetime(2026, 3, 2, 1, 9),
+         (("https://example.test/data/game/realm/11/auctions",),),
+         [(None, (7, None), 10, 5, None, 1, "LONG", "x", "y"),
+          (2, (7, None), 1, 5, None, 1, "LONG", "x", "y"),
+          (3, (99, None), None, None, None, 1, "LONG", "x", "y")]),
+    ], schemas.SNAPSHOT_PAGE)
+    pages.write.parquet(os.path.join(tables, "auction_snapshots.parquet"))
+    spark.createDataFrame([(7,)], "id long").write.parquet(os.path.join(tables, "item_docs.parquet"))
+    out = feeds.write_snapshot_quarantine(spark, tables, os.path.join(tmp_dir, "quarantine"))
+    rules = {r.pos: sorted(r.rules) for r in out.collect()}
+    assert rules == {0: ["bid_above_buyout", "null_id"], 2: ["no_price", "unknown_item"]}
