@@ -53,16 +53,9 @@ DISTINCT_ITEM_CLASSES_SQL = f"""{CATALOGUED_MARKET_SQL}
 SELECT DISTINCT itemClass FROM mk"""
 
 
-def _one_per(market: DataFrame, key: str) -> DataFrame:
-    """One sample row per key value: the lowest auc, ties by realm_id (NULL is a group)."""
-    pick = F.min(F.struct("auc", "realm_id", "item", "bid", "buyout", "owner")).alias("_p")
-    return (market.groupBy(key).agg(pick)
-            .select(key, "_p.realm_id", "_p.auc", "_p.item", "_p.bid", "_p.buyout", "_p.owner"))
-
-
 def one_listing_per_realm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One sample current listing for each seller realm."""
-    return _one_per(catalogued_market(spark, tables_dir), "ownerRealm")
+    return ops.one_listing_per_key(catalogued_market(spark, tables_dir), "ownerRealm")
 
 
 ONE_LISTING_PER_REALM_SQL = f"""{CATALOGUED_MARKET_SQL}
@@ -72,7 +65,7 @@ QUALIFY row_number() OVER (PARTITION BY ownerRealm ORDER BY auc, realm_id) = 1""
 
 def one_listing_per_item_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One sample current listing for each item class."""
-    return _one_per(catalogued_market(spark, tables_dir), "itemClass")
+    return ops.one_listing_per_key(catalogued_market(spark, tables_dir), "itemClass")
 
 
 ONE_LISTING_PER_ITEM_CLASS_SQL = f"""{CATALOGUED_MARKET_SQL}
