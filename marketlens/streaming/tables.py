@@ -110,9 +110,11 @@ SPAN = T.StructType([
     T.StructField("item", T.LongType()), T.StructField("time_left", T.StringType()),
     T.StructField("first_seen", T.TimestampType()), T.StructField("last_seen", T.TimestampType()),
     T.StructField("scans", T.ArrayType(T.TimestampType())),
+    T.StructField("first_day", T.DateType()),
 ])
 REALM_NEWEST = T.StructType([T.StructField("realm_id", T.StringType()),
                              T.StructField("newest_scan", T.TimestampType())])
+SPAN_COLUMNS = [f.name for f in SPAN.fields]
 
 
 def merge_spans(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -121,6 +123,8 @@ def merge_spans(stored: DataFrame, batch: DataFrame) -> DataFrame:
     The distinct scan hours of a listing are kept as a set (a listing is up
     for at most a few dozen hours), so repeated rows in any batch count once.
     """
+    from marketlens.functions.time import utc_day
+
     rows = batch.select(*LISTING_KEY, "item", "time_left", "scan_ts").dropDuplicates(SCAN_KEY)
     incoming = rows.groupBy(*LISTING_KEY).agg(
         F.max_by(F.struct("item", "time_left"), "scan_ts").alias("_n"),
@@ -128,30 +132,44 @@ def merge_spans(stored: DataFrame, batch: DataFrame) -> DataFrame:
         F.collect_set("scan_ts").alias("scans"))
     incoming = incoming.select(*LISTING_KEY, "_n.item", "_n.time_left", "first_seen", "last_seen",
                                "scans")
-    both = stored.select(*SPAN.fieldNames()).unionByName(incoming)
+    both = stored.select(*SPAN_COLUMNS[:-1]).unionByName(incoming)
     merged = both.groupBy(*LISTING_KEY).agg(
         F.max_by(F.struct("item", "time_left"), "last_seen").alias("_n"),
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
         F.array_distinct(F.flatten(F.collect_list("scans"))).alias("scans"))
     return merged.select(*LISTING_KEY, "_n.item", "_n.time_left", "first_seen", "last_seen",
-                         "scans")
+                         "scans", utc_day("first_seen").alias("first_day"))
 
 
 def start_listing_endings(spark: SparkSession, rows: DataFrame, state_dir: str, checkpoint: str,
-                          available_now: bool = False) -> StreamingQuery:
-    """Track listing spans and each realm's newest scan; see ``read_listing_endings``."""
+                          available_now: bool = False, max_life_hours: int = 48) -> StreamingQuery:
+    """Track listing spans and each realm's newest scan; see ``read_listing_endings``.
+
+    Spans are stored by realm and UTC day of first sighting.  A listing is
+    up for at most ``max_life_hours``, so the listings a batch can touch were
+    first seen no earlier than that before the batch's oldest scan: only
+    those day partitions of the touched realms are read and rewritten.
+    """
+    from marketlens.functions.time import utc_day
+
     checkpoint_dir(spark)
     spans_dir = f"{state_dir}/spans"
     newest_dir = f"{state_dir}/realm_newest"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = table_or_empty(spark, spans_dir, SPAN).where(
-            F.col("realm_id").isin(touched_values(batch, "realm_id")))
-        touched = stored.join(batch.select(*LISTING_KEY).distinct(), LISTING_KEY, "left_semi")
-        untouched = stored.join(batch.select(*LISTING_KEY).distinct(), LISTING_KEY, "left_anti")
+        realms = touched_values(batch, "realm_id")
+        if not realms:
+            return
+        oldest = batch.agg(F.min("scan_ts")).first()[0]
+        window_start = utc_day(F.lit(oldest) - F.expr(f"INTERVAL {max_life_hours} HOURS"))
+        stored = (table_or_empty(spark, spans_dir, SPAN)
+                  .where(F.col("realm_id").isin(realms) & (F.col("first_day") >= window_start)))
+        keys = batch.select(*LISTING_KEY).distinct()
+        touched = stored.join(keys, LISTING_KEY, "left_semi")
+        untouched = stored.join(keys, LISTING_KEY, "left_anti")
         merged = merge_spans(touched, batch)
-        out = untouched.unionByName(merged.select(*SPAN.fieldNames())).checkpoint()
-        overwrite_partitions(out, spans_dir, "realm_id")
+        out = untouched.select(*SPAN_COLUMNS).unionByName(merged.select(*SPAN_COLUMNS)).checkpoint()
+        overwrite_partitions(out, spans_dir, "realm_id", "first_day")
         newest = (table_or_empty(spark, newest_dir, REALM_NEWEST)
                   .unionByName(batch.groupBy("realm_id").agg(F.max("scan_ts").alias("newest_scan")))
                   .groupBy("realm_id").agg(F.max("newest_scan").alias("newest_scan"))).checkpoint()
@@ -162,8 +180,15 @@ def start_listing_endings(spark: SparkSession, rows: DataFrame, state_dir: str,
 
 
 def read_listing_endings(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Listings absent from their realm's newest scan, with lifetime and ending."""
-    spans = spark.read.schema(SPAN).parquet(f"{state_dir}/spans")
+    """Listings absent from their realm's newest scan, with lifetime and ending.
+
+    Should a late scan have moved a span to an earlier day while its old
+    day partition was left with no other row, the fuller span wins.
+    """
+    spans = (spark.read.schema(SPAN).parquet(f"{state_dir}/spans")
+             .groupBy(*LISTING_KEY)
+             .agg(F.max_by(F.struct(*SPAN_COLUMNS[2:]), F.size("scans")).alias("_s"))
+             .select(*LISTING_KEY, "_s.*"))
     newest = spark.read.schema(REALM_NEWEST).parquet(f"{state_dir}/realm_newest")
     ended = spans.join(newest, "realm_id").where(F.col("last_seen") < F.col("newest_scan"))
     status = F.when(F.col("time_left").isin(*ENDING_SOON), F.lit("expired")) \
