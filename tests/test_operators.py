@@ -191,14 +191,16 @@ def test_merge_history_is_idempotent(spark, history):
     assert len(keys) == len(set(keys))
 
 
-def test_robust_prices_match_brute_force(spark):
+@pytest.mark.parametrize("finish_at", [0, 8, 200_000])
+def test_robust_prices_match_brute_force(spark, finish_at):
     import numpy as np
     prices = [(1, p) for p in [10, 11, 12, 10, 11, 500, 9, 13, 10]] + [(2, 5), (2, 5)] + \
              [(3, p) for p in [1, 2, 3, 4, 100, 1000]]
     listings = spark.createDataFrame([(i, a, 1, float(p), None, 1) for i, (a, p) in enumerate(prices)],
                                      "auc long, item long, quantity long, unit_price double, "
                                      "buyout long, x int").drop("x")
-    got = {r.item: r for r in pricing.robust_item_prices(listings).collect()}
+    got = {r.item: r for r in pricing.robust_item_prices(listings, local_finish_points=finish_at)
+           .collect()}
     for item in (1, 2, 3):
         x = np.array([p for a, p in prices if a == item], dtype=float)
         rounds = 0
