@@ -9,10 +9,9 @@
 Scale notes.  A scan lists an auction once, so ``(realm_id, scan_ts, auc)``
 identifies a history row and repeated rows are exact copies; de-duplicating
 on that key shuffles on three columns only.  ``newest_scans`` is a partial +
-final aggregate whose output has one row per realm, so the semi-join that
-applies it becomes a broadcast at run time (AQE measures the real size and
-falls back to a sort-merge join if it were ever large) and the history is
-never shuffled by realm, whose sizes are very uneven.  ``latest_listings``
+final aggregate whose output has one row per realm, so ``current_market``
+broadcasts it (bounded by the number of realms) and the history is never
+shuffled by realm, whose sizes are very uneven.  ``latest_listings``
 groups by ``(realm_id, auc)``, a key with no hot values, with map-side
 partial aggregation.
 """
@@ -50,31 +49,30 @@ def newest_scans(history: DataFrame) -> DataFrame:
     return history.groupBy("realm_id").agg(F.max("scan_ts").alias("scan_ts"))
 
 
-def newest_scan_hours(history: DataFrame) -> list:
-    """The distinct newest scan hours over all realms (at most one per realm)."""
-    newest = newest_scans(history.select("realm_id", "scan_ts"))
-    return [r[0] for r in newest.select("scan_ts").distinct().collect()]
-
-
 def current_market(history: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Every row of each realm's newest scan, repeats once.
 
     This is each realm's newest scan, not each listing's newest row: a
     listing missing from that scan is gone.  ``columns`` prunes the scan.
 
-    The newest scan hours (a list bounded by the number of realms) are
-    fetched first and pushed into the scan as ``scan_ts IN (...)``: the
-    history lands in time order, so Parquet row-group statistics skip
-    nearly all of it, and only the semi-join to each realm's own newest hour
-    runs on what is left.
+    Each realm's newest scan hour is computed first (a partial + final
+    aggregate over two columns, one row per realm) and brought to the
+    driver -- its size is the number of realms.  Its distinct hours are
+    pushed into the scan as ``scan_ts IN (...)``: the history lands in time
+    order, so Parquet row-group statistics skip nearly all of it.  The same
+    rows, broadcast, then keep only each realm's own newest hour.
     """
     cols = _with_keys(columns, SCAN_KEY)
     h = history if cols is None else history.select(*cols)
-    hours = newest_scan_hours(history)
+    spark = history.sparkSession
+    newest_rows = newest_scans(history.select("realm_id", "scan_ts")).collect()
+    newest = spark.createDataFrame(newest_rows, "realm_id string, scan_ts timestamp")
+    hours = sorted({r["scan_ts"] for r in newest_rows if r["scan_ts"] is not None})
     if hours:
         h = h.where(F.col("scan_ts").isin(hours))
-    newest = newest_scans(history.select("realm_id", "scan_ts"))
-    return h.join(newest, ["realm_id", "scan_ts"], "left_semi").dropDuplicates(LISTING_KEY)
+    # one row per realm: the broadcast is bounded by the number of realms
+    return (h.join(F.broadcast(newest), ["realm_id", "scan_ts"], "left_semi")
+            .dropDuplicates(LISTING_KEY))
 
 
 def latest_listings(history: DataFrame, columns: Iterable[str]) -> DataFrame:
