@@ -124,6 +124,30 @@ SELECT realm_id, auc, item, bid FROM lat JOIN cat ON lat.item = cat.id
 WHERE cat.name = (SELECT name FROM top)"""
 
 
+def _busiest_realm_eligible(market: DataFrame, item_class: int | None,
+                            level: int | None) -> DataFrame:
+    """Eligible rows in the seller realm with the most current listings of ``item_class``.
+
+    Used when a search names no realm; the realm choice is one ordered
+    top-1, applied as a semi-join rather than collected.
+    """
+    top = (market.where(F.col("itemClass").eqNullSafe(F.lit(item_class)))
+           .where(F.col("ownerRealm").isNotNull())
+           .groupBy("ownerRealm").agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.desc("n"), "ownerRealm").limit(1).select("ownerRealm"))
+    return market.join(top, "ownerRealm", "left_semi").where(
+        F.col("itemClass").eqNullSafe(F.lit(item_class).cast("int"))
+        & (F.col("requiredLevel") <= F.lit(level).cast("int")))
+
+
+def _eligible_rows(market: DataFrame, realm: str | None, item_class: int | None,
+                   level: int | None) -> DataFrame:
+    if realm is None:
+        return _busiest_realm_eligible(market, item_class, level)
+    return market.where(ops.eligible(F.lit(realm).cast("string"), F.lit(item_class).cast("int"),
+                                     F.lit(level).cast("int")))
+
+
 def eligible_listings(spark: SparkSession, tables_dir: str, realm: str | None = None,
                       item_class: int | None = DEFAULT_ITEM_CLASS,
                       level: int | None = DEFAULT_LEVEL) -> DataFrame:
@@ -132,19 +156,9 @@ def eligible_listings(spark: SparkSession, tables_dir: str, realm: str | None =
     With no realm given, the seller realm with the most current catalogued
     listings of the class is used.
     """
-    market = catalogued_market(spark, tables_dir)
-    if realm is None:
-        top = (market.where(F.col("itemClass").eqNullSafe(F.lit(item_class)))
-               .where(F.col("ownerRealm").isNotNull())
-               .groupBy("ownerRealm").agg(F.count(F.lit(1)).alias("n"))
-               .orderBy(F.desc("n"), "ownerRealm").limit(1))
-        market = market.join(top.select("ownerRealm"), "ownerRealm", "left_semi")
-        cond = (F.col("itemClass").eqNullSafe(F.lit(item_class).cast("int"))
-                & (F.col("requiredLevel") <= F.lit(level).cast("int")))
-        return market.where(cond).select(
-            "realm_id", "auc", "item", "name", "itemClass", "requiredLevel", "itemLevel",
-            "bid", "buyout", "owner", "ownerRealm")
-    return ops.eligible_listings(market, realm, item_class, level)
+    rows = _eligible_rows(catalogued_market(spark, tables_dir), realm, item_class, level)
+    return rows.select("realm_id", "auc", "item", "name", "itemClass", "requiredLevel", "itemLevel",
+                       "bid", "buyout", "owner", "ownerRealm")
 
 
 ELIGIBLE_LISTINGS_SQL = f"""{CATALOGUED_MARKET_SQL},
@@ -200,18 +214,7 @@ def recommend_gear(spark: SparkSession, tables_dir: str, realm: str | None = Non
     Written as a join of the pick to the price aggregate, never as a
     correlated subquery above a top-1 (which the optimiser may reorder).
     """
-    market = catalogued_market(spark, tables_dir)
-    if realm is None:
-        top = (market.where(F.col("itemClass").eqNullSafe(F.lit(item_class)))
-               .where(F.col("ownerRealm").isNotNull())
-               .groupBy("ownerRealm").agg(F.count(F.lit(1)).alias("n"))
-               .orderBy(F.desc("n"), "ownerRealm").limit(1).select("ownerRealm"))
-        rows = market.join(top, "ownerRealm", "left_semi").where(
-            F.col("itemClass").eqNullSafe(F.lit(item_class).cast("int"))
-            & (F.col("requiredLevel") <= F.lit(level).cast("int")))
-    else:
-        rows = market.where(ops.eligible(F.lit(realm).cast("string"),
-                                         F.lit(item_class).cast("int"), F.lit(level).cast("int")))
+    rows = _eligible_rows(catalogued_market(spark, tables_dir), realm, item_class, level)
     pick = rows.agg(F.min(F.struct("auc", "realm_id", "item", "name", "bid", "buyout", "owner",
                                    "itemLevel", "ownerRealm")).alias("p")).where(F.col("p").isNotNull())
     card = pick.select(F.col("p.realm_id").alias("realm_id"), F.col("p.auc").alias("auc"),
@@ -306,17 +309,7 @@ def relevant_listings(spark: SparkSession, tables_dir: str, realm: str | None =
     market = catalogued_market(spark, tables_dir,
                                ["name", "itemClass", "requiredLevel", "itemLevel", "bonusStats"])
     prefs = read_table(spark, tables_dir, "class_stat_prefs")
-    if realm is None:
-        top = (market.where(F.col("itemClass").eqNullSafe(F.lit(item_class)))
-               .where(F.col("ownerRealm").isNotNull())
-               .groupBy("ownerRealm").agg(F.count(F.lit(1)).alias("n"))
-               .orderBy(F.desc("n"), "ownerRealm").limit(1).select("ownerRealm"))
-        rows = market.join(top, "ownerRealm", "left_semi").where(
-            F.col("itemClass").eqNullSafe(F.lit(item_class).cast("int"))
-            & (F.col("requiredLevel") <= F.lit(level).cast("int")))
-    else:
-        rows = market.where(ops.eligible(F.lit(realm).cast("string"),
-                                         F.lit(item_class).cast("int"), F.lit(level).cast("int")))
+    rows = _eligible_rows(market, realm, item_class, level)
     return ops.relevant_listings(rows, prefs, character_class)
 
 
