@@ -89,6 +89,19 @@ def latest_listings(history: DataFrame, columns: Iterable[str]) -> DataFrame:
     return picked.select(*LISTING_KEY, *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
+def rows_of_listings_with_items(history: DataFrame, rows_with_items: DataFrame) -> DataFrame:
+    """Every history row of each listing that was ever seen with one of the given items.
+
+    Taking whole listings (not only their rows with the item) keeps
+    "each listing at its newest scan" exact when a listing's item differs
+    between sightings; filter on the item after picking the newest row.
+    Meant for a handful of items, where the key set is small.
+    """
+    wanted = rows_with_items.select("item").where(F.col("item").isNotNull()).distinct()
+    keys = history.join(wanted, "item", "left_semi").select(*LISTING_KEY).distinct()
+    return history.join(keys, LISTING_KEY, "left_semi")
+
+
 def catalog(item_docs: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Item documents with one row per non-NULL id (repeats are identical)."""
     cols = _with_keys(columns, ["id"])

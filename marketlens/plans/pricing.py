@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import pricing as ops
-from marketlens.operators.market import current_market, latest_listings
+from marketlens.operators.market import current_market, latest_listings, rows_of_listings_with_items
 from marketlens.plans.common_sql import ITEM_MEDIANS, MARKET_PREFIX, UNIT_PRICE
 from marketlens.sources.tables import read_table
 
@@ -65,10 +65,12 @@ def price_trend(spark: SparkSession, tables_dir: str, item: int | None = None,
     """
     history = _history(spark, tables_dir)
     if item is None:
-        rows = history.join(most_listed_item(history).select("item"), "item", "left_semi")
+        chosen = most_listed_item(history).select("item")
     else:
-        rows = history.where(F.col("item") == F.lit(item))
-    return ops.price_trend(latest_listings(rows, POINT_COLUMNS), item, realm)
+        chosen = history.where(F.col("item") == F.lit(item)).select("item").limit(1)
+    rows = rows_of_listings_with_items(history, chosen)
+    listings = latest_listings(rows, POINT_COLUMNS).join(chosen, "item", "left_semi")
+    return ops.price_trend(listings, item, realm)
 
 
 PRICE_TREND_SQL = f"""{MARKET_PREFIX},

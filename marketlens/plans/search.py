@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.prices import format_price
 from marketlens.operators import search as ops
-from marketlens.operators.market import catalog, current_market, latest_listings, with_items
+from marketlens.operators.market import (catalog, current_market, latest_listings,
+                                         rows_of_listings_with_items, with_items)
 from marketlens.operators.pricing import avg_buyout_by_item
 from marketlens.plans.common_sql import MARKET_PREFIX
 from marketlens.sources.tables import read_table
@@ -223,7 +224,7 @@ def recommend_gear(spark: SparkSession, tables_dir: str, realm: str | None = Non
                        F.col("p.owner").alias("Seller"), F.col("p.itemLevel").alias("Item Level"),
                        F.col("p.ownerRealm").alias("realm"))
     history = read_table(spark, tables_dir, "listing_history")
-    item_rows = history.join(card.select("item"), "item", "left_semi")
+    item_rows = rows_of_listings_with_items(history, card)
     avg = avg_buyout_by_item(latest_listings(item_rows, ["item", "buyout"])).select("item", "avg_buyout")
     out = card.join(avg, "item", "left")
     return out.select("realm", "realm_id", "auc", "item", "Name", "MP", "SP", "Seller", "Item Level",
