@@ -264,3 +264,17 @@ def test_character_profiles_counts(spark):
     assert (got[2].n_equipped, got[2].n_bag_stacks, got[2].bag_quantity) == (0, 0, 0)
 
 
+
+
+def test_narrowing_to_an_item_keeps_each_listings_newest_row(spark):
+    from marketlens.operators.market import rows_of_listings_with_items
+
+    history = history_rows(spark, [
+        ("1", ts(1), 10, 100, None, 50, None, 1, "a", "r"),
+        ("1", ts(2), 10, 200, None, 60, None, 1, "a", "r"),   # item changed at the newest sighting
+        ("1", ts(1), 11, 100, None, 70, None, 1, "a", "r"),
+    ])
+    wanted = spark.createDataFrame([(100,)], "item long")
+    rows = rows_of_listings_with_items(history, wanted)
+    newest = latest_listings(rows, ["item", "buyout"]).join(wanted, "item", "left_semi")
+    assert sorted((r.auc, r.buyout) for r in newest.collect()) == [(11, 70)]
