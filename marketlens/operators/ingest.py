@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.market import SCAN_KEY
-from marketlens.operators.snapshots import exploded_listings
+from marketlens.operators.snapshots import explode_pages, exploded_listings
 from marketlens.schemas import HISTORY_COLUMNS
 
 
@@ -36,7 +36,23 @@ def merge_history(history: DataFrame, pages: DataFrame) -> DataFrame:
     """The new history: distinct existing rows plus page rows for unseen keys.
 
     Hours already in the history keep their rows; running the merge again on
-    its own output with the same pages returns the same table.
+    its own output with the same pages returns the same table.  History rows
+    and page rows are ranked in one aggregate per ``(realm_id, scan_ts, auc)``
+    -- history first, then the earliest fetched page, least file name and
+    position -- so the history is shuffled once.  Copies of a row (a page or
+    a scan landed twice) tie with identical content.
     """
-    existing = history.select(*HISTORY_COLUMNS).dropDuplicates(SCAN_KEY)
-    return existing.unionByName(unseen_rows(history, pages))
+    rest = [c for c in HISTORY_COLUMNS if c not in SCAN_KEY]
+    old = history.select(*HISTORY_COLUMNS, F.struct(
+        F.lit(0).alias("source"), F.lit(None).cast("timestamp").alias("fetched_at"),
+        F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("pos"))
+        .alias("_rank"))
+    new = (explode_pages(pages, keep=["fetched_at"])
+           .where(F.col("realm_id").isNotNull() & F.col("auc").isNotNull())
+           .withColumn("landed_at", F.col("fetched_at"))
+           .select(*HISTORY_COLUMNS, F.struct(
+               F.lit(1).alias("source"), "fetched_at", "file_name", "pos").alias("_rank")))
+    picked = (old.unionByName(new).groupBy(*SCAN_KEY)
+              .agg(F.min_by(F.struct(*rest), "_rank").alias("_r")))
+    return picked.select(*SCAN_KEY, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(
+        *HISTORY_COLUMNS)
