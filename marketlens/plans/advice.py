@@ -73,12 +73,14 @@ worn AS (SELECT g.character_id, cat.inventoryType, min(cat.itemLevel) AS worn_le
          WHERE g.equipped AND cat.inventoryType <> 0 GROUP BY ALL),
 mk AS (SELECT cur.realm_id, cur.auc, cur.item, cur.buyout, cat.inventoryType, cat.itemLevel,
               cat.requiredLevel FROM cur JOIN cat ON cur.item = cat.id),
-cand AS (SELECT ch.character_id, ch.money, mk.inventoryType, mk.auc, mk.item,
-           CAST(mk.itemLevel - worn.worn_level AS INTEGER) AS gain, mk.buyout
-         FROM ch JOIN worn ON ch.character_id = worn.character_id
-         JOIN mk ON mk.realm_id = ch.realm_id AND mk.inventoryType = worn.inventoryType
-         WHERE mk.requiredLevel <= ch.level AND mk.buyout > 0 AND mk.buyout <= ch.money
-           AND mk.itemLevel > worn.worn_level)"""
+cw AS MATERIALIZED (SELECT ch.character_id, ch.realm_id, ch.level, ch.money, worn.inventoryType,
+           worn.worn_level FROM ch JOIN worn ON ch.character_id = worn.character_id),
+mkm AS MATERIALIZED (SELECT * FROM mk),
+cand AS (SELECT cw.character_id, cw.money, mkm.inventoryType, mkm.auc, mkm.item,
+           CAST(mkm.itemLevel - cw.worn_level AS INTEGER) AS gain, mkm.buyout
+         FROM cw JOIN mkm ON mkm.realm_id = cw.realm_id AND mkm.inventoryType = cw.inventoryType
+         WHERE mkm.requiredLevel <= cw.level AND mkm.buyout > 0 AND mkm.buyout <= cw.money
+           AND mkm.itemLevel > cw.worn_level)"""
 
 COST_EFFECTIVE_UPGRADES_SQL = f"""{UPGRADE_CANDIDATES_SQL}
 SELECT character_id, CAST(rank AS INTEGER) AS rank, inventoryType, auc, item, gain, buyout, value FROM (
