@@ -24,7 +24,7 @@ from marketlens.llm.common import BREAKS, map_arrow, read_documents, slices
 
 WINDOW = 20
 #: Bytes of text hashed at once, and windows per bucket.
-TEXT_AT_ONCE, BUCKET_WINDOWS = 6 << 20, 1 << 20
+TEXT_AT_ONCE, BUCKET_WINDOWS = 4 << 20, 1 << 20
 #: Odd multipliers of the two polynomials: over the bytes of a word, over the words of a window.
 BYTE_BASE, WORD_BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
 BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -55,8 +55,9 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
     lengths = np.diff(starts, append=len(data))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    powers = np.cumprod(np.full(lengths.max(), BYTE_BASE))
-    hashes = np.add.reduceat(values[starts[0]:] * powers[place], starts - starts[0])
+    values = values[starts[0]:]
+    values *= np.cumprod(np.full(lengths.max(), BYTE_BASE))[place]
+    hashes = np.add.reduceat(values, starts - starts[0])
     return mixed(hashes), np.diff(np.searchsorted(starts, offsets))
 
 
