@@ -134,9 +134,10 @@ def decode_tokens(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
 
     def batch(rows):
         table = shared.value
-        decoded = [b"".join([table[i] for i in np.frombuffer(x or b"", "<u4").tolist()])
-                   for x in rows["token_ids"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(decoded, pa.binary())], [*rows.schema.names, "decoded"])
+        for part in slices(rows, [len(x.as_buffer() or b"") for x in rows["token_ids"]], 2 * TEXT_AT_ONCE):
+            decoded = [b"".join([table[i] for i in np.frombuffer(x or b"", "<u4").tolist()])
+                       for x in part["token_ids"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())], [*part.schema.names, "decoded"])
 
     return map_arrow(encoded, batch, "doc_id long, n_tokens long, token_ids binary, offsets binary, decoded binary")
 
