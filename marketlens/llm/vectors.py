@@ -3,11 +3,10 @@
 Vectors are cut into segments, and a segment of a block of vectors is a node that knows only its
 own part of each score.  For each query:
 
-1. every node names its best entries; their known parts, and the lowest part anywhere for those not
-   known, bound the k-th best score from below;
-2. a vector that reaches this bound reaches an equal share of it in some segment, so every node
-   sends the entries above that share and no others;
-3. of these, those whose upper bound still reaches the k-th best lower bound are scored exactly.
+1. every node names its best entries; the k-th best score among these is a safe cutoff;
+2. a vector that reaches the cutoff reaches an equal share of it in some segment, counted from the lowest
+   part there, so every node sends the entries above that share and no others;
+3. of these, those whose known parts leave the cutoff within reach are scored exactly.
 
 Equal vectors have equal scores, so only the k + 1 smallest ids of each can be among the best.
 """
@@ -24,6 +23,8 @@ from marketlens.llm.common import map_arrow, read_documents, saved
 SEGMENTS = 2
 #: Vectors in a block of candidates and of queries, and blocks of candidates in a part.
 BLOCK_ROWS, PART_BLOCKS = 2048, 4
+#: Entries that a node names, as a multiple of k: more make a higher cutoff.
+NAMED = 4
 #: Scaled components stay below this size, so that sums of products are exact in a double.
 LARGEST = 1 << 20
 NODE = "segment int, part int, ids binary, values binary"
@@ -99,7 +100,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, segments: int =
     def named(batch):
         for segment, ids, query_ids, _, scores, own in _parts(batch):
             scores = np.where(own, -np.inf, scores)
-            best = np.argpartition(-scores, min(k, len(ids)) - 1, axis=1)[:, :k]
+            best = np.argpartition(-scores, min(NAMED * k, len(ids)) - 1, axis=1)[:, :NAMED * k]
             found = np.take_along_axis(scores, best, 1)
             rows, columns = np.nonzero(np.isfinite(found))
             yield _entries(segment, query_ids[rows], ids[best[rows, columns]], found[rows, columns])
@@ -108,40 +109,38 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, segments: int =
             yield _entries(segment, query_ids[some], np.full(some.sum(), -1), lowest[some]).set_column(
                 2, "id", pa.nulls(int(some.sum()), pa.int64()))
 
+    def scored(pairs):
+        product = F.aggregate(F.zip_with("vector", "query_vector", lambda a, b: F.coalesce(a * b, F.lit(0))),
+                              F.lit(0).cast("long"), lambda total, x: total + x)
+        asking = queries.select(F.col("id").alias("query_id"), F.col("vector").alias("query_vector"))
+        return pairs.join(candidates, "id").join(asking, "query_id").select("query_id", "id", product.alias("score"))
+
     layout = "segment int, query_id long, id long, part_score double"
     lists = saved(map_arrow(_meetings(nodes, _nodes(queries, width, segments, 1), parts), named, layout))
-    lowest = (lists.filter("id is null").groupBy("query_id", "segment").agg(F.min("part_score").alias("low"))
-              .groupBy("query_id").agg(F.sum("low").alias("low_sum"), F.array_sort(F.collect_list(F.struct("segment", "low"))).alias("lows")))
-    above = F.col("part_score") - F.col("lows")[F.col("segment")]["low"]
-    tops = _best(lists.filter("id is not null"), ["query_id", "segment"], [F.desc("part_score"), F.col("id")], k)
-    bounds = (tops.join(lowest, "query_id").groupBy("query_id", "id").agg(F.sum(above).alias("known")))
-    kth = _best(bounds, ["query_id"], [F.desc("known")], k).groupBy("query_id").agg(
-        F.when(F.count("*") == k, F.min("known")).otherwise(0.0).alias("reach"))
-    cutoffs = saved(lowest.join(kth, "query_id").select(
-        F.col("query_id").alias("id"), "lows", F.transform("lows", lambda x: x["low"] + F.col("reach") / segments).alias("cutoffs")))
+    lows = (lists.filter("id is null").groupBy("query_id", "segment").agg(F.min("part_score").alias("low"))
+            .groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("segment", "low"))).alias("lows"),
+                                     F.sum("low").alias("low_sum")))
+    tops = _best(lists.filter("id is not null"), ["query_id", "segment"], [F.desc("part_score"), F.col("id")], NAMED * k)
+    kth = _best(scored(tops.select("query_id", "id").distinct()), ["query_id"], [F.desc("score"), F.col("id")], k).groupBy(
+        "query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("cutoff"))
+    # Shares are fractions; half a unit less covers their rounding, as scores are whole.
+    share = F.greatest((F.coalesce(F.col("cutoff"), F.col("low_sum")) - 0.5 - F.col("low_sum")) / segments, F.lit(0.0))
+    limits = saved(lows.join(kth, "query_id").select("query_id", "lows", "low_sum", "cutoff", share.alias("share")))
 
     def sufficient(batch):
         for segment, ids, query_ids, query_values, scores, own in _parts(batch, extra=1):
             rows, columns = np.nonzero((scores >= query_values[:, -1:]) & ~own)
             yield _entries(segment, query_ids[rows], ids[columns], scores[rows, columns])
 
-    asked = _nodes(queries.join(cutoffs, "id"), width, segments, 1, "cutoffs")
-    entries = map_arrow(_meetings(nodes, asked, parts), sufficient, layout)
-    limits = cutoffs.select(F.col("id").alias("query_id"), "lows", "cutoffs")
-    share = F.col("cutoffs")[0] - F.col("lows")[0]["low"]
-    open_ones = saved(entries.join(limits, "query_id").groupBy("query_id", "id").agg(
-        F.sum(above).alias("known"), (F.sum(above) + (segments - F.count("*")) * F.first(share)).alias("most")))
-    least = _best(open_ones, ["query_id"], [F.desc("known")], k).groupBy("query_id").agg(
-        F.when(F.count("*") == k, F.min("known")).otherwise(0.0).alias("least"))
-    # Cutoffs are fractions: the margin covers their rounding, as whole scores are a unit apart.
-    pairs = open_ones.join(least, "query_id").filter("most >= least - 0.5").select("query_id", "id")
-
-    score = F.aggregate(F.zip_with("vector", "query_vector", lambda a, b: F.coalesce(a * b, F.lit(0))),
-                        F.lit(0).cast("long"), lambda total, x: total + x)
-    resolved = (pairs.join(candidates, "id")
-                .join(queries.select(F.col("id").alias("query_id"), F.col("vector").alias("query_vector")), "query_id")
-                .select("query_id", "id", score.alias("score")))
-    return _best(resolved, ["query_id"], [F.desc("score"), F.col("id")], k).select(
+    asked = queries.join(limits, queries.id == limits.query_id).select(
+        "id", "vector", F.transform("lows", lambda x: x["low"] + F.col("share")).alias("shares"))
+    entries = map_arrow(_meetings(nodes, _nodes(asked, width, segments, 1, "shares"), parts), sufficient, layout)
+    known = entries.groupBy("query_id", "id").agg(F.sum("part_score").alias("known"), F.collect_set("segment").alias("segments"))
+    unknown = F.aggregate(F.filter("lows", lambda x: ~F.array_contains("segments", x["segment"])), F.lit(0.0),
+                          lambda total, x: total + x["low"] + F.col("share"))
+    open_ones = known.join(limits, "query_id").filter(
+        F.col("cutoff").isNull() | (F.col("known") + unknown >= F.col("cutoff") - 0.5)).select("query_id", "id")
+    return _best(scored(open_ones), ["query_id"], [F.desc("score"), F.col("id")], k).select(
         "query_id", F.col("place").alias("rank"), F.col("id").alias("vec_id"), "score")
 
 
