@@ -142,8 +142,8 @@ def relisted_auctions(history: DataFrame, window_seconds: int = 3 * HOUR_SECONDS
              .withColumn("_buyout_key", F.coalesce(F.col("buyout").cast("string"), F.lit("null"))))
     ended = (keyed.where(F.col("status") != "active")
              .groupBy(*key, "last_seen").agg(F.max("auc").alias("previous_auc")))
-    n_steps = max(1, window_seconds // scan_seconds)
-    offsets = F.sequence(F.lit(1), F.lit(n_steps))
+    n_steps = window_seconds // scan_seconds
+    offsets = F.array(*[F.lit(k) for k in range(1, n_steps + 1)]).cast("array<int>")
     expanded = ended.select(*key, "last_seen", "previous_auc",
                             F.explode(offsets).alias("_k"))
     expanded = expanded.withColumn(
@@ -294,10 +294,12 @@ def top_sellers(history: DataFrame, k: int = 10) -> DataFrame:
 
 
 def approx_distinct_sellers(history: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct sellers per realm from a HyperLogLog++ sketch (relative error ~rsd)."""
-    return (history.where(F.col("owner").isNotNull())
-            .groupBy("realm_id")
-            .agg(F.approx_count_distinct(F.struct("owner", "ownerRealm"), rsd).alias("n_sellers")))
+    """Estimated distinct sellers per realm from a HyperLogLog++ sketch (relative error ~rsd).
+
+    A realm whose listings name no seller has 0.
+    """
+    seller = F.when(F.col("owner").isNotNull(), F.struct("owner", "ownerRealm"))
+    return history.groupBy("realm_id").agg(F.approx_count_distinct(seller, rsd).alias("n_sellers"))
 
 
 def top_listed_items(history: DataFrame, share: float = 0.01) -> DataFrame:

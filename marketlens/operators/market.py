@@ -65,11 +65,14 @@ def current_market(history: DataFrame, columns: Iterable[str] | None = None) ->
     cols = _with_keys(columns, SCAN_KEY)
     h = history if cols is None else history.select(*cols)
     spark = history.sparkSession
-    newest_rows = newest_scans(history.select("realm_id", "scan_ts")).collect()
-    newest = spark.createDataFrame(newest_rows, "realm_id string, scan_ts timestamp")
-    hours = sorted({r["scan_ts"] for r in newest_rows if r["scan_ts"] is not None})
+    # Hours travel as microseconds: local times are ambiguous where clocks are set back.
+    newest_rows = newest_scans(history.select("realm_id", "scan_ts")).select(
+        "realm_id", F.unix_micros("scan_ts").alias("us")).collect()
+    newest = spark.createDataFrame(newest_rows, "realm_id string, us long").select(
+        "realm_id", F.timestamp_micros("us").alias("scan_ts"))
+    hours = sorted({r["us"] for r in newest_rows if r["us"] is not None})
     if hours:
-        h = h.where(F.col("scan_ts").isin(hours))
+        h = h.where(F.col("scan_ts").isin([F.timestamp_micros(F.lit(us)) for us in hours]))
     # one row per realm: the broadcast is bounded by the number of realms
     return (h.join(F.broadcast(newest), ["realm_id", "scan_ts"], "left_semi")
             .dropDuplicates(LISTING_KEY))

@@ -130,9 +130,9 @@ def listing_fees(current: DataFrame, sums: DataFrame, cut: float = 0.10,
     net = F.floor(F.col("buyout").cast("decimal(20,0)") * (F.lit(1).cast("decimal(20,10)") - cut_d))
     # floor(sum * rate / count) with integer arithmetic on exact decimals
     scaled = F.col("buyout_sum") * rate_d * F.lit(10 ** 10).cast("decimal(20,0)")
-    deposit = F.when(F.col("n_priced") > 0,
-                     F.floor(F.floor(scaled) / (F.col("n_priced").cast("decimal(20,0)")
-                                                * F.lit(10 ** 10).cast("decimal(20,0)"))))
+    joined = joined.withColumns({"_scaled": F.floor(scaled), "_priced": F.col("n_priced").cast("decimal(20,0)")
+                                 * F.lit(10 ** 10).cast("decimal(20,0)")})
+    deposit = F.when(F.col("n_priced") > 0, F.expr("_scaled div _priced"))
     return joined.select("realm_id", "auc", "item", "buyout",
                          net.cast("long").alias("net_if_sold"),
                          deposit.cast("long").alias("deposit_at_risk"))

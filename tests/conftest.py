@@ -2,7 +2,6 @@ import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -12,12 +11,6 @@ os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [ROOT, os.environ.get("PYT
 
 from marketlens.session import build_session
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -30,12 +23,3 @@ def spark():
 @pytest.fixture
 def tmp_dir():
     return tempfile.mkdtemp(prefix="marketlens-test-")
-
-
-def duck(tables_dir: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for f in os.listdir(tables_dir):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{tables_dir}/{f}')")
-    return con

@@ -1,8 +1,10 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+"""The test tables, in DuckDB too, and order-insensitive comparison of results."""
 
 import datetime as dt
 import math
+import os
 
+import duckdb
 import numpy as np
 import pandas as pd
 
@@ -55,3 +57,16 @@ def assert_same(spark_df, duck_df):
     if a != b:
         sa, sb = set(a), set(b)
         raise AssertionError(f"only in result: {list(sa - sb)[:3]}; only in reference: {list(sb - sa)[:3]}")
+
+
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+def duck(tables_dir: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in os.listdir(tables_dir):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{tables_dir}/{f}')")
+    return con

@@ -13,7 +13,7 @@ from marketlens.operators.market import catalog
 from marketlens.plans import history, models, pricing, search
 from marketlens.sources.tables import read_table
 
-from conftest import data_dir, duck
+from table_checks import data_dir, duck
 
 SCALE = "sf0.01"
 
