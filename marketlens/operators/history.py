@@ -50,13 +50,17 @@ def listing_spans(history: DataFrame, newest_fields: list[str],
 
 
 def with_status(spans: DataFrame, history: DataFrame) -> DataFrame:
-    """Adds ``status``: active in the realm's newest scan, else expired or ended early."""
+    """Adds ``status``: active in the realm's newest scan, else expired or ended early.
+
+    The newest scans have one row per realm, so they are broadcast and the
+    listings keep their partitioning.
+    """
     newest = newest_scans(history.select("realm_id", "scan_ts")).withColumnRenamed(
         "scan_ts", "_realm_last")
     status = (F.when(F.col("last_seen") == F.col("_realm_last"), F.lit("active"))
               .when(F.col("time_left").isin(*ENDING_SOON), F.lit("expired"))
               .otherwise(F.lit("ended_early")))
-    return spans.join(newest, "realm_id", "left").withColumn("status", status).drop("_realm_last")
+    return spans.join(F.broadcast(newest), "realm_id", "left").withColumn("status", status).drop("_realm_last")
 
 
 def listing_lifetimes(history: DataFrame) -> DataFrame:
@@ -157,13 +161,13 @@ def relisted_auctions(history: DataFrame, window_seconds: int = 3 * HOUR_SECONDS
                        .alias("gap_hours"))
 
 
-def price_history(history: DataFrame, period_seconds: int = 86400) -> DataFrame:
+def price_history(history: DataFrame, period: str = "1 day") -> DataFrame:
     """Min, mean and max unit price per realm, item and period, with the change from the
     previous period that has a row.  Each listing counts once per period, at its newest
     sighting in it."""
     rows = (history.where(F.col("item").isNotNull())
             .select("realm_id", "item", "auc", "scan_ts", "unit_price", "buyout", "quantity")
-            .withColumn("period_start", period_start("scan_ts", period_seconds))
+            .withColumn("period_start", period_start("scan_ts", period))
             .withColumn("price", unit_price()))
     per_listing = (rows.groupBy("realm_id", "item", "period_start", "auc")
                    .agg(F.max_by("price", "scan_ts").alias("price"))
@@ -175,16 +179,16 @@ def price_history(history: DataFrame, period_seconds: int = 86400) -> DataFrame:
     return agg.withColumn("change", F.col("avg_price") - F.lag("avg_price").over(w))
 
 
-def daily_item_medians(history: DataFrame) -> DataFrame:
-    """``(item, day, median)``: median unit price of the day's listings of each item, all realms,
-    each listing at its newest sighting that day."""
+def daily_item_medians(history: DataFrame, group: tuple[str, ...] = ("item",)) -> DataFrame:
+    """``(*group, day, median)``: median unit price of the day's listings of each item, in all realms
+    or in each, every listing at its newest sighting that day."""
     rows = (history.where(F.col("item").isNotNull())
             .select("realm_id", "item", "auc", "scan_ts", "unit_price", "buyout", "quantity")
             .withColumn("day", utc_day("scan_ts"))
             .withColumn("price", unit_price()))
     per_listing = (rows.groupBy("realm_id", "auc", "item", "day")
                    .agg(F.max_by("price", "scan_ts").alias("price")))
-    return exact_median(per_listing, ["item", "day"], "price", "median")
+    return exact_median(per_listing, [*group, "day"], "price", "median")
 
 
 def price_change_alerts(history: DataFrame, threshold: float = 0.25) -> DataFrame:
@@ -314,3 +318,78 @@ def top_listed_items(history: DataFrame, share: float = 0.01) -> DataFrame:
     counts = listings.groupBy("item").agg(F.count(F.lit(1)).alias("est_listings"))
     total = listings.select(F.count(F.lit(1))).scalar()
     return counts.where(F.col("est_listings") >= F.lit(share) * total)
+
+
+VERSION_FIELDS = ["item", "type", "value", "bid", "buyout", "unit_price", "quantity", "owner", "ownerRealm"]
+
+
+def listing_versions(history: DataFrame) -> DataFrame:
+    """One row per unchanged stretch of a listing, valid from its first scan until ``valid_to``.
+
+    A stretch ends where a field changes or where the listing misses a scan of its realm;
+    ``valid_to`` is the realm's next scan after the stretch, NULL while there is none.  The
+    market at any past scan is what was valid then.  Scans are numbered per realm on one
+    row per realm and hour; the listings' own work needs one shuffle.
+    """
+    order = Window.partitionBy("realm_id").orderBy("scan_ts")
+    scans = history.select("realm_id", "scan_ts").distinct().select(
+        "realm_id", "scan_ts", F.row_number().over(order).alias("_no"), F.lead("scan_ts").over(order).alias("_next"))
+    rows = history.select(*SCAN_KEY, *VERSION_FIELDS).join(scans, ["realm_id", "scan_ts"])
+    rows = rows.repartition(*LISTING_KEY).dropDuplicates(SCAN_KEY).withColumn("_fields", F.struct(*VERSION_FIELDS))
+    sightings = Window.partitionBy(*LISTING_KEY).orderBy("scan_ts")
+    same = (F.lag("_no").over(sightings) == F.col("_no") - 1) & F.lag("_fields").over(sightings).eqNullSafe(F.col("_fields"))
+    begun = rows.withColumn("_new", F.when(same, 0).otherwise(1)).withColumn("_version", F.sum("_new").over(sightings))
+    return (begun.groupBy(*LISTING_KEY, "_version")
+            .agg(F.min_by("_fields", "scan_ts").alias("_f"), F.min("scan_ts").alias("valid_from"),
+                 F.max_by("_next", "scan_ts").alias("valid_to"), F.count("*").alias("n_scans"))
+            .select(*LISTING_KEY, "_f.*", "valid_from", "valid_to", "n_scans"))
+
+
+def realm_price_index(history: DataFrame) -> DataFrame:
+    """Each realm's price level from day to day: the geometric mean change of the median prices of the
+    items listed on both days, and the product of all changes so far, times 100."""
+    daily = daily_item_medians(history, ("realm_id", "item")).where("median > 0")
+    before = daily.select("realm_id", "item", F.date_add("day", 1).alias("day"), F.col("median").alias("before"))
+    growth = F.ln(F.col("median") / F.col("before"))
+    days = (daily.join(before, ["realm_id", "item", "day"]).groupBy("realm_id", "day")
+            .agg(F.count("*").alias("n_items"), F.avg(growth).alias("_growth")))
+    so_far = F.sum("_growth").over(Window.partitionBy("realm_id").orderBy("day"))
+    return days.select("realm_id", "day", "n_items", F.exp("_growth").alias("change"), (100 * F.exp(so_far)).alias("index"))
+
+
+def asking_price_advice(history: DataFrame, cut: float = 0.10, deposit_rate: float = 0.50,
+                        min_listings: int = 10) -> DataFrame:
+    """The price level, in tenths of the item's median price, at which each item has brought most.
+
+    Only ended listings count; those that ended early are taken as sold.  A sale brings the
+    price less the house's cut, an unsold listing costs its deposit.  Levels are compared as
+    exact fractions, so that a price at a level's edge is never put beside it.
+    """
+    fields = ["item", "time_left", "unit_price", "buyout", "quantity"]
+    by_unit = F.col("unit_price").isNotNull()
+    ended = (with_status(listing_spans(history, fields), history).withColumn("price", unit_price())
+             .where("status != 'active' and item is not null and price > 0")
+             .select("item", "price", (F.col("status") == "ended_early").cast("int").alias("sold"),
+                     F.when(by_unit, F.col("unit_price")).otherwise(F.col("buyout")).cast("decimal(20,0)").alias("num"),
+                     F.when(by_unit, F.lit(1)).otherwise(F.col("quantity")).cast("decimal(20,0)").alias("den")))
+    counted = ended.groupBy("item", "price", "num", "den").agg(F.count("*").alias("n"), F.sum("sold").alias("sold"))
+    middles = ended.groupBy("item").agg(
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price)").alias("low"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price DESC)").alias("high"))
+    exact = (counted.join(middles, "item").where("price = low or price = high").groupBy("item", "low", "high")
+             .agg(F.max(F.expr("if(price = low, struct(num, den), null)")).alias("a"),
+                  F.max(F.expr("if(price = high, struct(num, den), null)")).alias("b"))
+             .selectExpr("item", "(low + high) / 2 AS fair_price",
+                         "cast(a.num * b.den + b.num * a.den AS decimal(38,0)) AS fair_num",
+                         "cast(2 * a.den * b.den AS decimal(38,0)) AS fair_den"))
+    levels = (counted.join(exact, "item")
+              .withColumn("price_level", F.expr("cast(10 * num * fair_den AS decimal(38,0)) div cast(den * fair_num AS decimal(38,0))"))
+              .groupBy("item", "fair_price", "price_level")
+              .agg(F.sum("n").alias("n_listings"), (F.sum("sold") / F.sum("n")).alias("sold_share"),
+                   (F.sum(F.col("price") * F.col("n")) / F.sum("n")).alias("ask_price"))
+              .where(F.col("n_listings") >= min_listings))
+    expected = (F.col("sold_share") * F.col("ask_price") * (1 - cut)
+                - (1 - F.col("sold_share")) * deposit_rate * F.col("fair_price"))
+    best = levels.withColumn("expected", expected).groupBy("item", "fair_price").agg(F.max(F.struct(
+        "expected", (-F.col("price_level")).alias("below"), "price_level", "n_listings", "sold_share", "ask_price")).alias("b"))
+    return best.select("item", "fair_price", "b.price_level", "b.n_listings", "b.sold_share", "b.ask_price", "b.expected")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.market import SCAN_KEY
-from marketlens.operators.snapshots import explode_pages, exploded_listings
+from marketlens.operators.snapshots import explode_pages, exploded_listings, page_keys
 from marketlens.schemas import HISTORY_COLUMNS
 
 
@@ -56,3 +56,27 @@ def merge_history(history: DataFrame, pages: DataFrame) -> DataFrame:
               .agg(F.min_by(F.struct(*rest), "_rank").alias("_r")))
     return picked.select(*SCAN_KEY, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(
         *HISTORY_COLUMNS)
+
+
+def audit_history(history: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per realm and scan hour, how the stored history differs from the raw pages.
+
+    Counts listings found only in the pages (missing), only in the history (extra), and in both
+    but with different fields.  Older history than the pages' first hour is not
+    read.  Both sides are brought together once, by listing and scan.
+    """
+    fields = [c for c in HISTORY_COLUMNS if c != "landed_at"]
+    first = page_keys(pages).agg(F.min(F.unix_micros(F.col("scan_ts")))).first()[0]
+    stored = history.where(F.col("scan_ts") >= F.timestamp_micros(F.lit(first).cast("long"))).select(
+        *fields, F.lit(False).alias("paged"))
+    landed = (exploded_listings(pages).dropna(subset=SCAN_KEY).select(*fields, F.lit(True).alias("paged")))
+    contents = (stored.unionByName(landed).repartition(*SCAN_KEY).groupBy(*fields)
+                .agg(F.bool_or("paged").alias("paged"), F.bool_or(~F.col("paged")).alias("stored")))
+    listings = contents.groupBy(*SCAN_KEY).agg(
+        F.bool_or("paged").alias("paged"), F.bool_or("stored").alias("stored"),
+        F.bool_or(F.col("paged") & F.col("stored")).alias("equal"))
+    return listings.groupBy("realm_id", "scan_ts").agg(
+        F.count_if("paged").alias("n_pages"), F.count_if("stored").alias("n_history"),
+        F.count_if(F.expr("paged and not stored")).alias("n_missing"),
+        F.count_if(F.expr("stored and not paged")).alias("n_extra"),
+        F.count_if(F.expr("paged and stored and not equal")).alias("n_different"))

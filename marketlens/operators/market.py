@@ -82,14 +82,12 @@ def latest_listings(history: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Each distinct ``(realm_id, auc)`` once, with its row from its newest scan.
 
     Ties on the newest scan are exact copies, so any of them is the row.
+    Columns are picked one by one: numbers then aggregate by hash, where a
+    struct of them would have to be sorted.
     """
-    rest = [c for c in columns if c not in LISTING_KEY]
-    if "scan_ts" not in rest:
-        rest.append("scan_ts")
-    picked = (history.select(*LISTING_KEY, *rest)
-              .groupBy(*LISTING_KEY)
-              .agg(F.max_by(F.struct(*rest), F.col("scan_ts")).alias("_row")))
-    return picked.select(*LISTING_KEY, *[F.col(f"_row.{c}").alias(c) for c in rest])
+    rest = [c for c in dict.fromkeys(columns) if c not in (*LISTING_KEY, "scan_ts")]
+    return (history.select(*LISTING_KEY, "scan_ts", *rest).groupBy(*LISTING_KEY)
+            .agg(*[F.max_by(c, "scan_ts").alias(c) for c in rest], F.max("scan_ts").alias("scan_ts")))
 
 
 def rows_of_listings_with_items(history: DataFrame, rows_with_items: DataFrame) -> DataFrame:

@@ -4,18 +4,20 @@ Medians are exact and computed in two stages: first ``(keys, price) ->
 count``, a partial + final aggregate keyed by price as well, so one hot item
 (a commodity can hold a tenth of all rows) is spread over many tasks by its
 prices; then ``percentile(price, 0.5, count)`` per key, whose per-task maps
-hold each distinct price once.  No task ever holds a group's rows.
+hold each distinct price once.  A group's final task thus holds its distinct
+prices, never its rows.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.prices import format_price, unit_price
 from marketlens.operators.market import latest_listings
+from marketlens.session import checkpoint_dir
 
 PRICE_COLUMNS = ["item", "buyout", "unit_price", "quantity"]
 
@@ -223,8 +225,7 @@ def approx_item_price_quantiles(listings: DataFrame, accuracy: int = 10000) -> D
                       F.col("_q")[2].alias("p90"))
 
 
-def robust_item_prices(listings: DataFrame, spread: float = 3.0,
-                       local_finish_points: int = 200_000) -> DataFrame:
+def robust_item_prices(listings: DataFrame, spread: float = 3.0) -> DataFrame:
     """Typical price per item after repeatedly discarding outlying prices.
 
     Each pass takes the median ``m`` of an item's remaining prices and the
@@ -232,102 +233,34 @@ def robust_item_prices(listings: DataFrame, spread: float = 3.0,
     than ``spread * d``; an item stops when ``d`` is 0 or nothing was
     dropped.  What remains of an item is always a contiguous range of its
     prices, so between passes only ``(lo, hi)`` per item is carried; the
-    distinct ``(item, price, count)`` points are computed and checkpointed
+    distinct ``(item, price, count)`` points are computed and saved
     once.  Each pass is a pair of weighted exact medians over the items
-    still changing -- distributed aggregates, never one item's rows in one
-    task.  Once all points of the items still changing number at most
-    ``local_finish_points`` (so no item can hold more), each of those items
-    is finished from its distinct prices in one vectorised pandas pass with
-    the same interpolation as Spark's ``percentile``.
+    still changing, which merge partial counts per distinct price.
     """
-    from marketlens.session import checkpoint_dir
-
     checkpoint_dir(listings.sparkSession)
     rows = priced(listings).where(F.col("item").isNotNull() & F.col("price").isNotNull())
-    # hash-partitioned by item once, so each pass's per-item medians and joins
-    # reuse the partitioning instead of shuffling the points again
-    points = (rows.groupBy("item", "price").agg(F.count(F.lit(1)).alias("n"))
-              .repartition("item").checkpoint())
-    status = (points.groupBy("item")
-              .agg(F.min("price").alias("lo"), F.max("price").alias("hi"),
-                   F.count(F.lit(1)).alias("n_points"))
-              .withColumn("rounds", F.lit(0)).withColumn("done", F.lit(False))
-              .withColumn("m", F.lit(None).cast("double"))).checkpoint()
-
-    def active_points():
-        return status.where(~F.col("done")).agg(F.sum("n_points")).first()[0] or 0
-
-    remaining = active_points()
-    while remaining > local_finish_points:
-        active = status.where(~F.col("done")).select("item", "lo", "hi")
-        cur = (points.join(active, "item")
-               .where((F.col("price") >= F.col("lo")) & (F.col("price") <= F.col("hi")))
-               .select("item", "price", "n"))
-        med = cur.groupBy("item").agg(F.percentile("price", F.lit(0.5), F.col("n")).alias("m"))
-        dev = cur.join(med, "item").withColumn("dev", F.abs(F.col("price") - F.col("m")))
-        mad = dev.groupBy("item").agg(F.percentile("dev", F.lit(0.5), F.col("n")).alias("d"))
-        drop = (F.col("d") > 0) & (F.col("dev") > F.lit(spread) * F.col("d"))
-        step = (dev.join(mad, "item").withColumn("drop", drop)
-                .groupBy("item")
-                .agg(F.max("drop").alias("dropped"), F.first("m").alias("m_now"),
-                     F.min(F.when(~F.col("drop"), F.col("price"))).alias("lo_now"),
-                     F.max(F.when(~F.col("drop"), F.col("price"))).alias("hi_now"),
-                     F.count(F.when(~F.col("drop"), F.lit(1))).alias("kept_points")))
-        dropped = F.coalesce(F.col("dropped"), F.lit(False))
-        status = (status.join(step, "item", "left")
-                  .select("item",
-                          F.when(dropped, F.col("lo_now")).otherwise(F.col("lo")).alias("lo"),
-                          F.when(dropped, F.col("hi_now")).otherwise(F.col("hi")).alias("hi"),
-                          F.when(dropped, F.col("kept_points")).otherwise(F.col("n_points"))
-                          .alias("n_points"),
-                          (F.col("rounds") + dropped.cast("int")).alias("rounds"),
-                          (F.col("done") | ~dropped).alias("done"),
-                          F.coalesce(F.col("m_now"), F.col("m")).alias("m"))).checkpoint()
-        remaining = active_points()
-
-    if remaining > 0:
-        # defined here (not at module level) so they are shipped to the workers by value
-        def weighted_median(values, weights):
-            """Median of ``values`` repeated ``weights`` times, interpolated like Spark's
-            ``percentile(x, 0.5, w)``: position ``(W - 1) / 2`` between neighbours."""
-            order = np.argsort(values, kind="stable")
-            v, w = values[order], weights[order]
-            cum = np.cumsum(w)
-            pos = (cum[-1] - 1) / 2.0
-            lo_i = int(np.searchsorted(cum, np.floor(pos) + 1))
-            hi_i = int(np.searchsorted(cum, np.ceil(pos) + 1))
-            lo, hi = float(v[lo_i]), float(v[hi_i])
-            return lo + (pos - np.floor(pos)) * (hi - lo)
-
-        @F.pandas_udf("lo double, hi double, rounds int, m double")
-        def finish(prices: pd.Series, counts: pd.Series, done_rounds: pd.Series) -> pd.DataFrame:
-            out = []
-            for price_list, count_list, rounds in zip(prices, counts, done_rounds):
-                values = np.asarray(price_list, dtype=float)
-                weights = np.asarray(count_list, dtype=np.int64)
-                rounds = int(rounds)
-                while True:
-                    m = weighted_median(values, weights)
-                    dev = np.abs(values - m)
-                    d = weighted_median(dev, weights)
-                    if not d > 0:
-                        break
-                    keep = ~(dev > spread * d)
-                    if keep.all():
-                        break
-                    values, weights, rounds = values[keep], weights[keep], rounds + 1
-                out.append((values.min(), values.max(), rounds, m))
-            return pd.DataFrame(out, columns=["lo", "hi", "rounds", "m"])
-
-        active = status.where(~F.col("done")).select("item", "lo", "hi", "rounds")
-        residue = (points.join(active, "item")
-                   .where((F.col("price") >= F.col("lo")) & (F.col("price") <= F.col("hi")))
-                   .groupBy("item", "rounds")
-                   .agg(F.collect_list("price").alias("prices"), F.collect_list("n").alias("counts")))
-        finished = residue.select("item", finish("prices", "counts", "rounds").alias("_f")) \
-            .select("item", "_f.lo", "_f.hi", "_f.rounds", "_f.m")
-        status = (status.where(F.col("done")).select("item", "lo", "hi", "rounds", "m")
-                  .unionByName(finished)).checkpoint()
+    points = rows.groupBy("item", "price").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    status = points.groupBy("item").agg(
+        F.min("price").alias("lo"), F.max("price").alias("hi"), F.lit(0).alias("rounds"),
+        F.lit(None).cast("double").alias("m"), F.lit(True).alias("changing"))
+    finished = []
+    while True:
+        status = status.checkpoint()
+        finished.append(status.where("not changing"))
+        active = status.where("changing")
+        if active.isEmpty():
+            break
+        left = points.join(active.select("item", "lo", "hi"), "item").where("price between lo and hi")
+        medians = left.groupBy("item").agg(F.percentile("price", F.lit(0.5), F.col("n")).alias("m"))
+        away = left.join(medians, "item").withColumn("away", F.abs(F.col("price") - F.col("m")))
+        spreads = away.groupBy("item", "m").agg(F.percentile("away", F.lit(0.5), F.col("n")).alias("d"))
+        stays = (F.col("d") == 0) | (F.abs(F.col("price") - F.col("m")) <= F.lit(spread) * F.col("d"))
+        status = (left.join(spreads, "item").groupBy("item", "m").agg(
+            F.min(F.when(stays, F.col("price"))).alias("lo"), F.max(F.when(stays, F.col("price"))).alias("hi"),
+            F.bool_or(~stays).alias("changing"))
+            .join(active.select("item", "rounds"), "item")
+            .select("item", "lo", "hi", (F.col("rounds") + F.col("changing").cast("int")).alias("rounds"), "m", "changing"))
+    status = reduce(DataFrame.unionByName, finished)
 
     kept = (points.join(status.select("item", "lo", "hi"), "item")
             .where((F.col("price") >= F.col("lo")) & (F.col("price") <= F.col("hi"))))

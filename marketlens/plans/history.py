@@ -108,7 +108,7 @@ QUALIFY row_number() OVER (PARTITION BY realm_id, auc ORDER BY last_seen DESC, p
 
 def price_history(spark: SparkSession, tables_dir: str, period: str = "1 day") -> DataFrame:
     """Min, mean and max unit price per realm, item and period with the change between periods."""
-    return ops.price_history(_history(spark, tables_dir), parse_duration_seconds(period))
+    return ops.price_history(_history(spark, tables_dir), period)
 
 
 PRICE_HISTORY_SQL = f"""{MARKET_PREFIX},
@@ -220,3 +220,58 @@ def approx_top_listed_items(spark: SparkSession, tables_dir: str, share: float =
 APPROX_TOP_LISTED_ITEMS_SQL = """WITH l AS (SELECT DISTINCT realm_id, auc, item FROM listing_history
   WHERE item IS NOT NULL), c AS (SELECT item, count(*) AS est_listings FROM l GROUP BY item)
 SELECT * FROM c WHERE est_listings >= 0.01 * (SELECT count(*) FROM l)"""
+
+
+def listing_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history condensed to unchanged stretches of listings, from which any past market can be read."""
+    return ops.listing_versions(_history(spark, tables_dir))
+
+
+LISTING_VERSIONS_SQL = f"""{MARKET_PREFIX},
+s AS (SELECT *, row_number() OVER (PARTITION BY realm_id ORDER BY scan_ts) AS no,
+         lead(scan_ts) OVER (PARTITION BY realm_id ORDER BY scan_ts) AS next_scan
+      FROM (SELECT DISTINCT realm_id, scan_ts FROM h)),
+r AS (SELECT h.*, no, next_scan, no - row_number() OVER (PARTITION BY h.realm_id, auc, item, type, value, bid, buyout,
+         unit_price, quantity, owner, ownerRealm ORDER BY no) AS run
+      FROM h JOIN s ON h.realm_id = s.realm_id AND h.scan_ts = s.scan_ts)
+SELECT realm_id, auc, item, type, value, bid, buyout, unit_price, quantity, owner, ownerRealm,
+       min(scan_ts) AS valid_from, arg_max_null(next_scan, no) AS valid_to, count(*) AS n_scans
+FROM r GROUP BY realm_id, auc, item, type, value, bid, buyout, unit_price, quantity, owner, ownerRealm, run"""
+
+
+def realm_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each connected realm's general price level from day to day."""
+    return ops.realm_price_index(_history(spark, tables_dir))
+
+
+REALM_PRICE_INDEX_SQL = f"""{MARKET_PREFIX},
+p AS (SELECT realm_id, auc, item, CAST(timezone('UTC', scan_ts) AS DATE) AS day,
+         arg_max_null({UNIT_PRICE}, scan_ts) AS price FROM h WHERE item IS NOT NULL GROUP BY ALL),
+d AS (SELECT realm_id, item, day, median(price) AS median FROM p WHERE price IS NOT NULL GROUP BY ALL),
+g AS (SELECT d.realm_id, d.day, count(*) AS n_items, avg(ln(d.median / y.median)) AS growth
+      FROM d JOIN d y ON y.realm_id = d.realm_id AND y.item = d.item AND y.day = d.day - 1
+      WHERE d.median > 0 AND y.median > 0 GROUP BY ALL)
+SELECT realm_id, day, n_items, exp(growth) AS change,
+       100 * exp(sum(growth) OVER (PARTITION BY realm_id ORDER BY day)) AS "index" FROM g"""
+
+
+def asking_price_advice(spark: SparkSession, tables_dir: str, cut: float = 0.10, deposit_rate: float = 0.50,
+                        min_listings: int = 10) -> DataFrame:
+    """The asking price at which each item has brought its sellers most, fees and lost deposits counted."""
+    return ops.asking_price_advice(_history(spark, tables_dir), cut, deposit_rate, min_listings)
+
+
+ASKING_PRICE_ADVICE_SQL = f"""{LIFETIMES_CTE},
+e AS (SELECT lat.item, status = 'ended_early' AS sold, {UNIT_PRICE.replace("buyout", "lat.buyout")} AS price,
+         CAST(coalesce(unit_price, lat.buyout) AS HUGEINT) AS num,
+         CAST(CASE WHEN unit_price IS NULL THEN quantity ELSE 1 END AS HUGEINT) AS den
+      FROM lt JOIN lat ON lt.realm_id = lat.realm_id AND lt.auc = lat.auc WHERE status <> 'active' AND lat.item IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY item ORDER BY price) AS i, count(*) OVER (PARTITION BY item) AS n
+      FROM e WHERE price > 0),
+f AS (SELECT a.item, (a.price + b.price) / 2 AS fair_price, a.num * b.den + b.num * a.den AS fn, 2 * a.den * b.den AS fd
+      FROM o a JOIN o b ON a.item = b.item WHERE a.i = (a.n + 1) // 2 AND b.i = b.n // 2 + 1),
+l AS (SELECT o.item, fair_price, CAST((10 * num * fd) // (den * fn) AS BIGINT) AS price_level, count(*) AS n_listings,
+         avg(CAST(sold AS INTEGER)) AS sold_share, avg(price) AS ask_price
+      FROM o JOIN f ON o.item = f.item GROUP BY ALL HAVING count(*) >= 10)
+SELECT *, sold_share * ask_price * 0.9 - (1 - sold_share) * 0.5 * fair_price AS expected FROM l
+QUALIFY row_number() OVER (PARTITION BY item ORDER BY expected DESC, price_level) = 1"""

@@ -50,22 +50,21 @@ FROM lat WHERE item IS NOT NULL AND buyout IS NOT NULL AND ownerRealm IS NOT NUL
 GROUP BY item, buyout, ownerRealm"""
 
 
-def most_listed_item(history: DataFrame) -> DataFrame:
-    """The item with the most distinct listings (ties: lowest id), as a one-row frame."""
-    per_item = (latest_listings(history, ["item"]).where(F.col("item").isNotNull())
-                .groupBy("item").agg(F.count(F.lit(1)).alias("n")))
-    return per_item.orderBy(F.desc("n"), "item").limit(1)
+def item_with_most_price_points(history: DataFrame) -> DataFrame:
+    """The item with the most price points (ties: lowest id), as a one-row frame."""
+    return (ops.price_points(latest_listings(history, POINT_COLUMNS)).groupBy("item").agg(F.count("*").alias("n"))
+            .orderBy(F.desc("n"), "item").limit(1))
 
 
 def price_trend(spark: SparkSession, tables_dir: str, item: int | None = None,
                 realm: str | None = None) -> DataFrame:
     """Distinct asking prices of one item in order of first appearance (the price chart).
 
-    With no item given, the most listed item is charted.
+    With no item given, the one with the most price points is charted.
     """
     history = _history(spark, tables_dir)
     if item is None:
-        chosen = most_listed_item(history).select("item")
+        chosen = item_with_most_price_points(history).select("item")
     else:
         chosen = history.where(F.col("item") == F.lit(item)).select("item").limit(1)
     rows = rows_of_listings_with_items(history, chosen)
@@ -74,7 +73,8 @@ def price_trend(spark: SparkSession, tables_dir: str, item: int | None = None,
 
 
 PRICE_TREND_SQL = f"""{MARKET_PREFIX},
-top AS (SELECT item FROM lat WHERE item IS NOT NULL GROUP BY item ORDER BY count(*) DESC, item LIMIT 1),
+top AS (SELECT item FROM lat WHERE item IS NOT NULL AND buyout IS NOT NULL AND ownerRealm IS NOT NULL
+        GROUP BY item ORDER BY count(DISTINCT (buyout, ownerRealm)) DESC, item LIMIT 1),
 pts AS (SELECT buyout, ownerRealm, count(*) AS n_listings, min(auc) AS first_auc
         FROM lat WHERE item = (SELECT item FROM top) AND buyout IS NOT NULL AND ownerRealm IS NOT NULL
         GROUP BY buyout, ownerRealm)

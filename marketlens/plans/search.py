@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ LISTING_FIELDS = ["item", "bid", "buyout", "owner", "ownerRealm"]
 
 # Defaults of the search form: the realm picker's first entry is a caller's
 # choice, so jobs take it as a parameter; item class 2 (weapons), level 20.
+#: Stands for the seller realm with the most listings of the class searched.  ``None`` is
+#: a realm of its own: that of sellers whose realm is unknown.
+BUSIEST_REALM: Any = object()
 DEFAULT_ITEM_CLASS = 2
 DEFAULT_LEVEL = 20
 
@@ -143,13 +148,13 @@ def _busiest_realm_eligible(market: DataFrame, item_class: int | None,
 
 def _eligible_rows(market: DataFrame, realm: str | None, item_class: int | None,
                    level: int | None) -> DataFrame:
-    if realm is None:
+    if realm is BUSIEST_REALM:
         return _busiest_realm_eligible(market, item_class, level)
     return market.where(ops.eligible(F.lit(realm).cast("string"), F.lit(item_class).cast("int"),
                                      F.lit(level).cast("int")))
 
 
-def eligible_listings(spark: SparkSession, tables_dir: str, realm: str | None = None,
+def eligible_listings(spark: SparkSession, tables_dir: str, realm: str | None = BUSIEST_REALM,
                       item_class: int | None = DEFAULT_ITEM_CLASS,
                       level: int | None = DEFAULT_LEVEL) -> DataFrame:
     """Every current listing a character of ``level`` can use in one realm and item class.
@@ -207,7 +212,7 @@ SELECT r.request_id, r.realm_name, r.item_class, r.level, e.realm_id, e.auc, e.i
 FROM search_requests r LEFT JOIN e ON r.request_id = e.request_id LEFT JOIN av ON e.item = av.item"""
 
 
-def recommend_gear(spark: SparkSession, tables_dir: str, realm: str | None = None,
+def recommend_gear(spark: SparkSession, tables_dir: str, realm: str | None = BUSIEST_REALM,
                    item_class: int | None = DEFAULT_ITEM_CLASS,
                    level: int | None = DEFAULT_LEVEL) -> DataFrame:
     """One search: the first eligible listing's card with its item's mean buyout (0 or 1 row).
@@ -299,7 +304,7 @@ ELSE 'The best item for a level [' || coalesce(CAST(level AS VARCHAR), 'none') |
   coalesce(printf('%.2f', avg_buyout), 'none') || '].' END AS sentence FROM b"""
 
 
-def relevant_listings(spark: SparkSession, tables_dir: str, realm: str | None = None,
+def relevant_listings(spark: SparkSession, tables_dir: str, realm: str | None = BUSIEST_REALM,
                       item_class: int | None = 4, level: int | None = 60,
                       character_class: str | None = "Mage") -> DataFrame:
     """Eligible equipment carrying a stat the character class cares about.

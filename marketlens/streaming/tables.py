@@ -142,13 +142,12 @@ def merge_spans(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def start_listing_endings(spark: SparkSession, rows: DataFrame, state_dir: str, checkpoint: str,
-                          available_now: bool = False, max_life_hours: int = 48) -> StreamingQuery:
+                          available_now: bool = False) -> StreamingQuery:
     """Track listing spans and each realm's newest scan; see ``read_listing_endings``.
 
-    Spans are stored by realm and UTC day of first sighting.  A listing is
-    up for at most ``max_life_hours``, so the listings a batch can touch were
-    first seen no earlier than that before the batch's oldest scan: only
-    those day partitions of the touched realms are read and rewritten.
+    Spans are stored by realm and UTC day of first sighting.  A look at the keys
+    of the touched realms tells on which days the batch's listings were first
+    seen; only those partitions are read in full and rewritten.
     """
     from marketlens.functions.time import utc_day
 
@@ -160,11 +159,11 @@ def start_listing_endings(spark: SparkSession, rows: DataFrame, state_dir: str,
         realms = touched_values(batch, "realm_id")
         if not realms:
             return
-        oldest = batch.agg(F.min("scan_ts")).first()[0]
-        window_start = utc_day(F.lit(oldest) - F.expr(f"INTERVAL {max_life_hours} HOURS"))
-        stored = (table_or_empty(spark, spans_dir, SPAN)
-                  .where(F.col("realm_id").isin(realms) & (F.col("first_day") >= window_start)))
-        keys = batch.select(*LISTING_KEY).distinct()
+        stored = table_or_empty(spark, spans_dir, SPAN).where(F.col("realm_id").isin(realms))
+        keys = batch.groupBy(*LISTING_KEY).agg(utc_day(F.min("scan_ts")).alias("day"))
+        days = (stored.join(keys, LISTING_KEY, "left_semi").select("first_day")
+                .union(keys.select("day")).distinct())
+        stored = stored.where(F.col("first_day").isin([r[0] for r in days.collect()]))
         touched = stored.join(keys, LISTING_KEY, "left_semi")
         untouched = stored.join(keys, LISTING_KEY, "left_anti")
         merged = merge_spans(touched, batch)

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions.feed import listing_key
+from marketlens.functions.time import period_start
 from marketlens.operators import history, market, pricing
+from marketlens.plans import pricing as prices
+from marketlens.plans import search
 from marketlens.sources.feeds import write_listings_csv
+from marketlens.sources.tables import read_table
+
+from table_checks import data_dir
 
 
 def test_newest_scan_in_the_hour_that_clocks_repeat(spark):
@@ -41,3 +47,34 @@ def test_realm_without_named_sellers_has_none(spark):
 def test_realm_ids_with_leading_zeros_have_no_key(spark):
     rows = spark.createDataFrame([("7", 1), ("07", 1), ("7\n", 1), ("0", 1)], "realm_id string, auc long")
     assert [r[0] is None for r in rows.select(listing_key("realm_id", "auc")).collect()] == [False, True, True, False]
+
+
+def test_periods_follow_the_utc_calendar(spark):
+    at = spark.createDataFrame([(int(dt.datetime(2026, 3, 4, 5, 6, tzinfo=dt.timezone.utc).timestamp()),)], "s long")
+    ts = F.timestamp_seconds("s")
+    got = at.select(*[F.unix_seconds(period_start(ts, p)) for p in ("1 day", "6 hours", "1 week", "1 month", "1 year")]).first()
+    assert [dt.datetime.fromtimestamp(s, dt.timezone.utc).strftime("%m-%dT%H") for s in got] == [
+        "03-04T00", "03-04T00", "03-02T00", "03-01T00", "01-01T00"]
+
+
+def test_no_realm_means_sellers_without_a_realm(spark):
+    market = search.catalogued_market(spark, data_dir("odd"))
+    expected = market.where("ownerRealm is null and itemClass = 2 and requiredLevel <= 110").count()
+    found = search.eligible_listings(spark, data_dir("odd"), realm=None, level=110)
+    assert found.where("ownerRealm is not null").count() == 0 and found.count() == expected
+
+
+def test_price_trend_charts_an_item_with_points(spark):
+    assert prices.price_trend(spark, data_dir("sf0.001")).count() > 0
+
+
+def test_lifetimes_do_not_shuffle_listings_by_realm(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = read_table(spark, data_dir("sf0.001"), "listing_history")
+        plan = history.listing_lifetimes(rows)._jdf.queryExecution().executedPlan().toString()
+        means = prices.avg_buyout_by_item(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "SortAggregate" not in means
