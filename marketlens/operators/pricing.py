@@ -10,16 +10,17 @@ prices, never its rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.prices import format_price, unit_price
 from marketlens.operators.market import latest_listings
-from marketlens.session import checkpoint_dir
 
 PRICE_COLUMNS = ["item", "buyout", "unit_price", "quantity"]
+#: Groups into which items are dealt where Python works on their prices.
+PRICE_GROUPS = 1000
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str, alias: str = "median") -> DataFrame:
@@ -231,44 +232,40 @@ def robust_item_prices(listings: DataFrame, spread: float = 3.0) -> DataFrame:
     Each pass takes the median ``m`` of an item's remaining prices and the
     median ``d`` of their distances from it, and drops every price farther
     than ``spread * d``; an item stops when ``d`` is 0 or nothing was
-    dropped.  What remains of an item is always a contiguous range of its
-    prices, so between passes only ``(lo, hi)`` per item is carried; the
-    distinct ``(item, price, count)`` points are computed and saved
-    once.  Each pass is a pair of weighted exact medians over the items
-    still changing, which merge partial counts per distinct price.
+    dropped.  Listings are counted per distinct price before they are shuffled, so a
+    task holds 24 bytes per distinct price, however many listings ask it.  Items are
+    dealt into ``PRICE_GROUPS`` groups, because handing over each alone costs more
+    than its work.
     """
-    checkpoint_dir(listings.sparkSession)
+    def median(values, counts):
+        order = np.argsort(values, kind="stable")
+        upto = np.cumsum(counts[order])
+        middle = np.searchsorted(upto, [(upto[-1] + 1) // 2, upto[-1] // 2 + 1])
+        return values[order][middle].mean()
+
+    def settle(item, prices, counts):
+        total, rounds = int(counts.sum()), 0
+        while True:
+            m = median(prices, counts)
+            away = np.abs(prices - m)
+            d = median(away, counts)
+            stays = away <= spread * d
+            if d == 0 or stays.all():
+                break
+            prices, counts, rounds = prices[stays], counts[stays], rounds + 1
+        kept = int(counts.sum())
+        return item, m, prices @ counts / kept, kept, total - kept, rounds
+
+    def settle_group(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("item", "ascending"), ("price", "ascending")])
+        items, prices, counts = (rows[c].to_numpy() for c in ("item", "price", "n"))
+        edges = [0, *(np.flatnonzero(np.diff(items)) + 1), len(items)]
+        settled = [settle(items[a], prices[a:b], counts[a:b]) for a, b in zip(edges, edges[1:])]
+        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*settled), (
+            pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64(), pa.int32()))],
+            ["item", "robust_median", "robust_mean", "n_kept", "n_dropped", "rounds"])
+
     rows = priced(listings).where(F.col("item").isNotNull() & F.col("price").isNotNull())
-    points = rows.groupBy("item", "price").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    status = points.groupBy("item").agg(
-        F.min("price").alias("lo"), F.max("price").alias("hi"), F.lit(0).alias("rounds"),
-        F.lit(None).cast("double").alias("m"), F.lit(True).alias("changing"))
-    finished = []
-    while True:
-        status = status.checkpoint()
-        finished.append(status.where("not changing"))
-        active = status.where("changing")
-        if active.isEmpty():
-            break
-        left = points.join(active.select("item", "lo", "hi"), "item").where("price between lo and hi")
-        medians = left.groupBy("item").agg(F.percentile("price", F.lit(0.5), F.col("n")).alias("m"))
-        away = left.join(medians, "item").withColumn("away", F.abs(F.col("price") - F.col("m")))
-        spreads = away.groupBy("item", "m").agg(F.percentile("away", F.lit(0.5), F.col("n")).alias("d"))
-        stays = (F.col("d") == 0) | (F.abs(F.col("price") - F.col("m")) <= F.lit(spread) * F.col("d"))
-        status = (left.join(spreads, "item").groupBy("item", "m").agg(
-            F.min(F.when(stays, F.col("price"))).alias("lo"), F.max(F.when(stays, F.col("price"))).alias("hi"),
-            F.bool_or(~stays).alias("changing"))
-            .join(active.select("item", "rounds"), "item")
-            .select("item", "lo", "hi", (F.col("rounds") + F.col("changing").cast("int")).alias("rounds"), "m", "changing"))
-    status = reduce(DataFrame.unionByName, finished)
-
-    kept = (points.join(status.select("item", "lo", "hi"), "item")
-            .where((F.col("price") >= F.col("lo")) & (F.col("price") <= F.col("hi"))))
-    final = kept.groupBy("item").agg(
-        (F.sum(F.col("price") * F.col("n")) / F.sum("n")).alias("robust_mean"),
-        F.sum("n").alias("n_kept"))
-    totals = points.groupBy("item").agg(F.sum("n").alias("_total"))
-    return (final.join(totals, "item").join(status.select("item", "rounds", "m"), "item")
-            .select("item", F.col("m").alias("robust_median"), "robust_mean", "n_kept",
-                    (F.col("_total") - F.col("n_kept")).alias("n_dropped"),
-                    F.col("rounds").cast("int").alias("rounds")))
+    return (rows.groupBy("item", "price").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy(F.pmod(F.xxhash64("item"), F.lit(PRICE_GROUPS)))
+            .applyInArrow(settle_group, "item long, robust_median double, robust_mean double, n_kept long, n_dropped long, rounds int"))
