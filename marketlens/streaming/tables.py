@@ -1,35 +1,37 @@
-"""Streaming jobs that keep a current table up to date by merging each micro-batch.
-
-Each micro-batch is merged with the stored rows it can affect and only the
-touched partitions are rewritten (dynamic partition overwrite).  The merge
-is a pure function of stored rows and batch rows, so replaying a batch after
-a failure rewrites the same partitions with the same rows.  The merged rows
-are checkpointed to the shared checkpoint folder before the overwrite, so a
-partition is never read and replaced by the same plan.
+"""Streaming jobs that keep a table up to date by merging each micro-batch.
+
+Each micro-batch is merged with the stored rows that it can affect, and the result becomes a
+new version of the table (see ``sources.versions``).  A job that stops midway leaves the last version
+as it was, and merging a batch again changes nothing, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens import schemas
+from marketlens.functions.time import utc_day
 from marketlens.operators import offers as offer_ops
 from marketlens.operators.history import ENDING_SOON
 from marketlens.operators.market import LISTING_KEY, SCAN_KEY
+from marketlens.operators.search import market_versions, picks_at_request_time
 from marketlens.session import checkpoint_dir
-from marketlens.streaming.common import overwrite_partitions, table_or_empty, with_trigger
+from marketlens.sources.versions import (current_files, partition_value, read_current, read_files,
+                                         replace_rows)
+from marketlens.streaming.common import with_trigger
 
 OFFER_BUCKETS = 64
 
 
-def touched_values(batch: DataFrame, column: str) -> list:
-    """Distinct values of a partition column in a micro-batch, so that only those
-    partitions are read back.  The list is bounded by the number of realms or
-    buckets, never by the data."""
-    return [r[0] for r in batch.select(column).distinct().collect()]
+def touched_values(batch: DataFrame, column: str) -> set[str]:
+    """Distinct values of a partition column in a micro-batch, as text.  Their number is bounded by
+    the number of realms or buckets, never by the data."""
+    return {str(r[0]) for r in batch.select(column).distinct().collect()}
 
 
 def merge_latest_market(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -45,20 +47,31 @@ def merge_latest_market(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def start_latest_market(spark: SparkSession, rows: DataFrame, table_dir: str, checkpoint: str,
                         available_now: bool = False) -> StreamingQuery:
-    """Keep each realm's current market (its newest scan) in a table partitioned by realm_id."""
-    checkpoint_dir(spark)
+    """Keep each realm's current market (its newest scan) in a table partitioned by realm_id.
 
+    Read it with ``read_market``.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
         realms = touched_values(batch, "realm_id")
-        stored = table_or_empty(spark, table_dir, schemas.HISTORY).where(
-            F.col("realm_id").isin(realms))
-        merged = merge_latest_market(stored, batch).checkpoint()
-        overwrite_partitions(merged, table_dir, "realm_id")
+        if not realms:
+            return
+
+        def touched(file: str) -> bool:
+            return partition_value(file, "realm_id") in realms
+
+        stored = read_files(spark, table_dir, schemas.HISTORY,
+                            [f for f in current_files(spark, table_dir) if touched(f)])
+        merged = merge_latest_market(stored, batch).repartition("realm_id")
+        replace_rows(merged, table_dir, "realm_id", replaced=touched)
 
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now).start()
 
 
+def read_market(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_current(spark, table_dir, schemas.HISTORY)
+
+
 STORED_OFFER = T.StructType([
     T.StructField("offer_id", T.LongType()), T.StructField("character_id", T.LongType()),
     T.StructField("item", T.LongType()), T.StructField("asking_price", T.LongType()),
@@ -82,27 +95,25 @@ def start_offer_upserts(spark: SparkSession, events: DataFrame, table_dir: str,
     the buckets its offers fall in; an event older than the stored state
     changes nothing.
     """
-    checkpoint_dir(spark)
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("bucket", offer_bucket())
-        stored = table_or_empty(spark, table_dir, STORED_OFFER).where(
-            F.col("bucket").isin(touched_values(batch, "bucket")))
-        touched = stored.join(batch.select("offer_id").distinct(), "offer_id", "left_semi")
-        untouched = stored.join(batch.select("offer_id").distinct(), "offer_id", "left_anti")
-        merged = (offer_ops.merge_offers(touched, batch.drop("bucket"))
-                  .withColumn("bucket", offer_bucket()))
-        out = untouched.select(*STORED_OFFER.fieldNames()).unionByName(
-            merged.select(*STORED_OFFER.fieldNames())).checkpoint()
-        overwrite_partitions(out, table_dir, "bucket")
+        buckets = touched_values(batch.select(offer_bucket().alias("bucket")), "bucket")
+        if not buckets:
+            return
+
+        def touched(file: str) -> bool:
+            return partition_value(file, "bucket") in buckets
+
+        stored = read_files(spark, table_dir, STORED_OFFER,
+                            [f for f in current_files(spark, table_dir) if touched(f)])
+        merged = offer_ops.merge_offers(stored, batch).withColumn("bucket", offer_bucket())
+        replace_rows(merged.repartition("bucket"), table_dir, "bucket", replaced=touched)
 
     writer = events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now).start()
 
 
 def read_offers(spark: SparkSession, table_dir: str) -> DataFrame:
-    return (spark.read.schema(STORED_OFFER).parquet(table_dir)
-            .select(*offer_ops.OFFER_COLUMNS))
+    return read_current(spark, table_dir, STORED_OFFER).select(*offer_ops.OFFER_COLUMNS)
 
 
 SPAN = T.StructType([
@@ -110,105 +121,92 @@ SPAN = T.StructType([
     T.StructField("item", T.LongType()), T.StructField("time_left", T.StringType()),
     T.StructField("first_seen", T.TimestampType()), T.StructField("last_seen", T.TimestampType()),
     T.StructField("scans", T.ArrayType(T.TimestampType())),
-    T.StructField("first_day", T.DateType()),
+    T.StructField("ended_day", T.DateType()),
 ])
-REALM_NEWEST = T.StructType([T.StructField("realm_id", T.StringType()),
-                             T.StructField("newest_scan", T.TimestampType())])
-SPAN_COLUMNS = [f.name for f in SPAN.fields]
 
 
 def merge_spans(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Combine stored listing spans with a batch of history rows.
+    """Combine stored listing spans with a batch of history rows, and tell which have ended.
 
-    The distinct scan hours of a listing are kept as a set (a listing is up
-    for at most a few dozen hours), so repeated rows in any batch count once.
+    A listing has ended when its realm's newest scan lacks it; ``ended_day`` is then the UTC day
+    on which it was last seen, and null while it is up.  ``stored`` holds all listings that are up
+    in the batch's realms, so that the newest scan is known.  The distinct scan hours of a listing
+    are kept as a set, so repeated rows in any batch count once.
     """
-    from marketlens.functions.time import utc_day
-
-    rows = batch.select(*LISTING_KEY, "item", "time_left", "scan_ts").dropDuplicates(SCAN_KEY)
-    incoming = rows.groupBy(*LISTING_KEY).agg(
-        F.max_by(F.struct("item", "time_left"), "scan_ts").alias("_n"),
-        F.min("scan_ts").alias("first_seen"), F.max("scan_ts").alias("last_seen"),
-        F.collect_set("scan_ts").alias("scans"))
-    incoming = incoming.select(*LISTING_KEY, "_n.item", "_n.time_left", "first_seen", "last_seen",
-                               "scans")
-    both = stored.select(*SPAN_COLUMNS[:-1]).unionByName(incoming)
-    merged = both.groupBy(*LISTING_KEY).agg(
-        F.max_by(F.struct("item", "time_left"), "last_seen").alias("_n"),
+    seen = batch.select(*LISTING_KEY, "item", "time_left", F.col("scan_ts").alias("first_seen"),
+                        F.col("scan_ts").alias("last_seen"), F.array("scan_ts").alias("scans"))
+    spans = (stored.drop("ended_day").unionByName(seen).groupBy(*LISTING_KEY).agg(
+        F.max_by("item", "last_seen").alias("item"), F.max_by("time_left", "last_seen").alias("time_left"),
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
-        F.array_distinct(F.flatten(F.collect_list("scans"))).alias("scans"))
-    return merged.select(*LISTING_KEY, "_n.item", "_n.time_left", "first_seen", "last_seen",
-                         "scans", utc_day("first_seen").alias("first_day"))
+        F.array_distinct(F.flatten(F.collect_list("scans"))).alias("scans")))
+    newest = (stored.select("realm_id", "last_seen").unionByName(seen.select("realm_id", "last_seen"))
+              .groupBy("realm_id").agg(F.max("last_seen").alias("newest_scan")))
+    ended = F.when(F.col("last_seen") < F.col("newest_scan"), utc_day("last_seen"))
+    return (spans.join(F.broadcast(newest), "realm_id")     # one row per realm
+            .withColumn("ended_day", ended).select(*SPAN.fieldNames()))
 
 
-def start_listing_endings(spark: SparkSession, rows: DataFrame, state_dir: str, checkpoint: str,
+def start_listing_endings(spark: SparkSession, rows: DataFrame, table_dir: str, checkpoint: str,
                           available_now: bool = False) -> StreamingQuery:
-    """Track listing spans and each realm's newest scan; see ``read_listing_endings``.
+    """Emit each listing once its realm has a later scan without it; see ``read_listing_endings``.
 
-    Spans are stored by realm and UTC day of first sighting.  A look at the keys
-    of the touched realms tells on which days the batch's listings were first
-    seen; only those partitions are read in full and rewritten.
+    The table holds the listings that are up, by realm, and those that have ended, by realm and
+    day.  A batch rewrites the listings that are up in its realms and adds those that have
+    ended since.  Ended listings are rewritten only on days of which a late scan tells more.
     """
-    from marketlens.functions.time import utc_day
-
     checkpoint_dir(spark)
-    spans_dir = f"{state_dir}/spans"
-    newest_dir = f"{state_dir}/realm_newest"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         realms = touched_values(batch, "realm_id")
         if not realms:
             return
-        stored = table_or_empty(spark, spans_dir, SPAN).where(F.col("realm_id").isin(realms))
-        keys = batch.groupBy(*LISTING_KEY).agg(utc_day(F.min("scan_ts")).alias("day"))
-        days = (stored.join(keys, LISTING_KEY, "left_semi").select("first_day")
-                .union(keys.select("day")).distinct())
-        stored = stored.where(F.col("first_day").isin([r[0] for r in days.collect()]))
-        touched = stored.join(keys, LISTING_KEY, "left_semi")
-        untouched = stored.join(keys, LISTING_KEY, "left_anti")
-        merged = merge_spans(touched, batch)
-        out = untouched.select(*SPAN_COLUMNS).unionByName(merged.select(*SPAN_COLUMNS)).checkpoint()
-        overwrite_partitions(out, spans_dir, "realm_id", "first_day")
-        newest = (table_or_empty(spark, newest_dir, REALM_NEWEST)
-                  .unionByName(batch.groupBy("realm_id").agg(F.max("scan_ts").alias("newest_scan")))
-                  .groupBy("realm_id").agg(F.max("newest_scan").alias("newest_scan"))).checkpoint()
-        newest.write.mode("overwrite").parquet(newest_dir)
+        files = [f for f in current_files(spark, table_dir) if partition_value(f, "realm_id") in realms]
+        late = (read_files(spark, table_dir, SPAN, files).where("ended_day is not null")
+                .join(batch.select(*LISTING_KEY).distinct(), LISTING_KEY, "left_semi")
+                .select("realm_id", F.col("ended_day").cast("string")).distinct())
+        corrected = {tuple(r) for r in late.collect()}
+
+        def touched(file: str) -> bool:
+            realm, day = partition_value(file, "realm_id"), partition_value(file, "ended_day")
+            return realm in realms and (day == UP or (realm, day) in corrected)
+
+        stored = read_files(spark, table_dir, SPAN, [f for f in files if touched(f)])
+        merged = merge_spans(stored, batch).repartition("realm_id", "ended_day")
+        replace_rows(merged, table_dir, "realm_id", "ended_day", replaced=touched)
 
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now).start()
 
 
-def read_listing_endings(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Listings absent from their realm's newest scan, with lifetime and ending.
+#: Spark's name for the partition of a null value: listings that are up have no day of ending.
+UP = "__HIVE_DEFAULT_PARTITION__"
 
-    Should a late scan have moved a span to an earlier day while its old
-    day partition was left with no other row, the fuller span wins.
-    """
-    spans = (spark.read.schema(SPAN).parquet(f"{state_dir}/spans")
-             .groupBy(*LISTING_KEY)
-             .agg(F.max_by(F.struct(*SPAN_COLUMNS[2:]), F.size("scans")).alias("_s"))
-             .select(*LISTING_KEY, "_s.*"))
-    newest = spark.read.schema(REALM_NEWEST).parquet(f"{state_dir}/realm_newest")
-    ended = spans.join(newest, "realm_id").where(F.col("last_seen") < F.col("newest_scan"))
+
+def read_listing_endings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The listings that have ended, with their lifetime and how they ended."""
     status = F.when(F.col("time_left").isin(*ENDING_SOON), F.lit("expired")) \
         .otherwise(F.lit("ended_early"))
-    return ended.select("realm_id", "auc", "item", "first_seen", "last_seen",
-                        F.size("scans").cast("long").alias("n_scans"), status.alias("status"))
+    return read_current(spark, table_dir, SPAN).where("ended_day is not null").select(
+        "realm_id", "auc", "item", "first_seen", "last_seen",
+        F.size("scans").cast("long").alias("n_scans"), status.alias("status"))
 
 
-def start_search_matches(spark: SparkSession, requests: DataFrame, versions: DataFrame,
+def start_search_matches(spark: SparkSession, requests: DataFrame,
+                         read_market_tables: Callable[[], tuple[DataFrame, DataFrame]],
                          output_dir: str, checkpoint: str,
                          available_now: bool = False) -> StreamingQuery:
     """Answer search requests as they arrive against the market known at request time.
 
-    ``versions`` is ``operators.search.market_versions`` (checkpoint it once).
-    Each micro-batch's answers are written under its own batch id, so a
-    replayed batch replaces its own output instead of adding to it.
+    ``read_market_tables`` returns the listing history and the item documents.  It is called for
+    every micro-batch, so that scans which land while the job runs count.  Each micro-batch's
+    answers are written under its own batch id, so a replayed batch replaces its own output
+    instead of adding to it.
     """
-    from marketlens.operators.search import picks_at_request_time
-
     def answer(batch: DataFrame, batch_id: int) -> None:
-        out = picks_at_request_time(batch, versions)
+        history, items = read_market_tables()
+        first, last = batch.select(F.unix_micros(F.min("requested_at")),
+                                   F.unix_micros(F.max("requested_at"))).first()
+        out = picks_at_request_time(batch, market_versions(history, items, first, last))
         out.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
 
     writer = requests.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)

@@ -4,8 +4,12 @@ import datetime as dt
 import json
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from marketlens import schemas
 from marketlens.operators.offers import current_offers
+from marketlens.sources.versions import partition_value, read_current, replace_rows
 from marketlens.streaming import feed, tables
 from marketlens.streaming.common import read_rows_stream
 
@@ -62,7 +66,7 @@ def test_latest_market_ignores_late_older_scans(spark, tmp_dir):
     for i, part in enumerate(parts):
         spark.createDataFrame(part, schemas.HISTORY).write.parquet(f"{landing}/p{i}")
         tables.start_latest_market(spark, stream, table, ckpt, available_now=True).awaitTermination()
-    got = sorted((r.realm_id, r.auc) for r in spark.read.schema(schemas.HISTORY).parquet(table).collect())
+    got = sorted((r.realm_id, r.auc) for r in tables.read_market(spark, table).collect())
     assert got == [("1", 2), ("1", 3), ("1", 4), ("2", 7)]
 
 
@@ -81,3 +85,39 @@ def test_hourly_prices_drop_rows_landing_too_late(spark, tmp_dir):
     got = sorted((r.window_start.hour, r.n_listings, r.min_price, r.max_price)
                  for r in spark.read.parquet(out).collect())
     assert got == [(1, 2, 10.0, 30.0), (2, 1, 50.0, 50.0)]
+
+
+def sightings(realm, hour, aucs, landed, time_left="LONG"):
+    """Made-up history rows: one scan of a realm."""
+    return [(realm, dt.datetime(2026, 3, 2, hour), a, 1, None, None, None, 5, None, 1, time_left,
+             "o", "r", dt.datetime(2026, 3, 2, landed)) for a in aucs]
+
+
+def test_an_interrupted_change_leaves_the_table_and_is_made_up_for(spark, tmp_dir):
+    table = os.path.join(tmp_dir, "table")
+    first = spark.createDataFrame(sightings("1", 1, [1], 1) + sightings("2", 1, [7], 1), schemas.HISTORY)
+    second = spark.createDataFrame(sightings("1", 2, [2], 2), schemas.HISTORY)
+    replace_rows(first, table, "realm_id")
+    stops = F.when(F.col("auc") == 2, F.raise_error(F.lit("stopped"))).otherwise(F.col("bid"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_rows(second.withColumn("bid", stops.cast("long")), table, "realm_id")
+    os.makedirs(os.path.join(table, "versions", "2"))      # a list of files that was never finished
+    assert sorted(r.auc for r in read_current(spark, table, schemas.HISTORY).collect()) == [1, 7]
+    replace_rows(second, table, "realm_id", replaced=lambda f: partition_value(f, "realm_id") == "1")
+    assert sorted(r.auc for r in read_current(spark, table, schemas.HISTORY).collect()) == [2, 7]
+
+
+def test_listings_are_emitted_once_a_later_scan_lacks_them(spark, tmp_dir):
+    parts = [sightings("1", 1, [1, 2], 1) + sightings("2", 1, [7], 1),
+             sightings("1", 3, [2], 3, "SHORT") + sightings("1", 3, [2], 3, "SHORT"),
+             sightings("1", 2, [1, 9], 5) + sightings("1", 4, [3], 5)]       # hour 2 lands late
+    landing, table, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "table", "ckpt"))
+    stream = read_rows_stream(spark, landing + "/*", schemas.HISTORY)
+    emitted = []
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, schemas.HISTORY).write.parquet(f"{landing}/p{i}")
+        tables.start_listing_endings(spark, stream, table, ckpt, available_now=True).awaitTermination()
+        emitted.append(sorted((r.realm_id, r.auc, r.last_seen.hour, r.n_scans, r.status)
+                              for r in tables.read_listing_endings(spark, table).collect()))
+    assert emitted == [[], [("1", 1, 1, 1, "ended_early")],
+                       [("1", 1, 2, 2, "ended_early"), ("1", 2, 3, 2, "expired"), ("1", 9, 2, 1, "ended_early")]]
