@@ -28,8 +28,15 @@ def history_rows_from_pages(pages: DataFrame) -> DataFrame:
 
 
 def unseen_rows(history: DataFrame, pages: DataFrame) -> DataFrame:
-    """Page rows whose ``(realm_id, scan_ts, auc)`` is not yet in the history."""
-    return history_rows_from_pages(pages).join(history.select(*SCAN_KEY), SCAN_KEY, "left_anti")
+    """Page rows whose ``(realm_id, scan_ts, auc)`` is not yet in the history.
+
+    Of the history only the pages' realms and the hours that they span are read.
+    """
+    realms, first, last = page_keys(pages).agg(
+        F.collect_set("realm_id"), F.unix_micros(F.min("scan_ts")), F.unix_micros(F.max("scan_ts"))).first()
+    hours = F.col("scan_ts").between(*[F.timestamp_micros(F.lit(t).cast("long")) for t in (first, last)])
+    same = history.where(F.col("realm_id").isin(realms) & hours).select(*SCAN_KEY)
+    return history_rows_from_pages(pages).join(same, SCAN_KEY, "left_anti")
 
 
 def merge_history(history: DataFrame, pages: DataFrame) -> DataFrame:

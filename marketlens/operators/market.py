@@ -49,11 +49,14 @@ def newest_scans(history: DataFrame) -> DataFrame:
     return history.groupBy("realm_id").agg(F.max("scan_ts").alias("scan_ts"))
 
 
-def current_market(history: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+def current_market(history: DataFrame, columns: Iterable[str] | None = None,
+                   scans: DataFrame | None = None) -> DataFrame:
     """Every row of each realm's newest scan, repeats once.
 
     This is each realm's newest scan, not each listing's newest row: a
     listing missing from that scan is gone.  ``columns`` prunes the scan.
+    ``scans`` (``realm_id, scan_ts``) names scans that count even if they found no listing,
+    so that a realm emptied since has none.
 
     Each realm's newest scan hour is computed first (a partial + final
     aggregate over two columns, one row per realm) and brought to the
@@ -66,7 +69,8 @@ def current_market(history: DataFrame, columns: Iterable[str] | None = None) ->
     h = history if cols is None else history.select(*cols)
     spark = history.sparkSession
     # Hours travel as microseconds: local times are ambiguous where clocks are set back.
-    newest_rows = newest_scans(history.select("realm_id", "scan_ts")).select(
+    seen = history.select("realm_id", "scan_ts")
+    newest_rows = newest_scans(seen if scans is None else seen.unionByName(scans)).select(
         "realm_id", F.unix_micros("scan_ts").alias("us")).collect()
     newest = spark.createDataFrame(newest_rows, "realm_id string, us long").select(
         "realm_id", F.timestamp_micros("us").alias("scan_ts"))

@@ -4,20 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens import schemas
 from marketlens.functions.time import HOUR_SECONDS, parse_duration_seconds
 from marketlens.operators import history as ops
 from marketlens.operators.market import current_market
 from marketlens.plans.common_sql import MARKET_PREFIX, UNIT_PRICE
+from marketlens.session import scratch_path
 from marketlens.sources.tables import read_table
+from marketlens.sources.versions import read_current, replace_rows
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "listing_history")
 
 
-def latest_market(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every listing of each realm's newest scan: the market searches run on."""
-    return current_market(_history(spark, tables_dir))
+def latest_market(spark: SparkSession, tables_dir: str, market_dir: str | None = None) -> DataFrame:
+    """Every listing of each realm's newest scan: the market searches run on.
+
+    Replaces the current market table in ``market_dir`` (by default a new one in the session's
+    shared folder) and returns it.
+    """
+    market_dir = market_dir or scratch_path(spark, "current-market")
+    replace_rows(current_market(_history(spark, tables_dir)), market_dir, "realm_id")
+    return read_current(spark, market_dir, schemas.HISTORY)
 
 
 LATEST_MARKET_SQL = f"""{MARKET_PREFIX}

@@ -7,12 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import offers as ops
 from marketlens.operators.market import current_market
 from marketlens.plans.common_sql import MARKET_PREFIX, UNIT_PRICE
+from marketlens.session import scratch_path
 from marketlens.sources.tables import read_table
+from marketlens.streaming.tables import read_offers, upsert_offers
 
 
-def apply_offer_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The offer change log folded into one row per offer in its latest state."""
-    return ops.current_offers(read_table(spark, tables_dir, "offer_events"))
+def apply_offer_events(spark: SparkSession, tables_dir: str, offers_dir: str | None = None) -> DataFrame:
+    """The offer change log folded into one row per offer in its latest state.
+
+    Merges the log into the offers table in ``offers_dir`` (by default a new one in the session's
+    shared folder) and returns the table.
+    """
+    offers_dir = offers_dir or scratch_path(spark, "offers")
+    upsert_offers(read_table(spark, tables_dir, "offer_events"), offers_dir)
+    return read_offers(spark, offers_dir)
 
 
 OFFER_STATES_CTE = """st AS (

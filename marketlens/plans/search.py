@@ -13,6 +13,8 @@ from marketlens.operators.market import (catalog, current_market, latest_listing
                                          rows_of_listings_with_items, with_items)
 from marketlens.operators.pricing import avg_buyout_by_item
 from marketlens.plans.common_sql import MARKET_PREFIX
+from marketlens.plans.feeds import load_market_from_database
+from marketlens.session import checkpoint_dir
 from marketlens.sources.tables import read_table
 
 LISTING_FIELDS = ["item", "bid", "buyout", "owner", "ownerRealm"]
@@ -185,17 +187,42 @@ def recommend_gear_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     pick is the eligible listing with the lowest auction id (ties: realm
     id), a repeatable choice rather than a ranking (see ``best_equipment``).
     """
-    market = catalogued_market(spark, tables_dir)
     requests = _requests(spark, tables_dir).select("request_id", "realm_name", "item_class", "level")
-    picks = ops.first_pick_per_request(requests, market,
-                                       carry=["name", "bid", "buyout", "owner", "itemLevel"])
-    history = read_table(spark, tables_dir, "listing_history")
+    answers = answer_searches(requests, read_table(spark, tables_dir, "listing_history"),
+                              read_table(spark, tables_dir, "item_docs"))
+    return answers.select("request_id", "realm_name", "item_class", "level", "realm_id", "auc", "item",
+                          F.col("name").alias("Name"), F.col("bid").alias("MP"),
+                          F.col("buyout").alias("SP"), F.col("owner").alias("Seller"),
+                          F.col("itemLevel").alias("Item Level"), "avg_buyout")
+
+
+def answer_searches(requests: DataFrame, history: DataFrame, items: DataFrame) -> DataFrame:
+    """The requests with their picks, the picks' details and their items' mean buyout.
+
+    ``history`` and ``items`` may come from files, a database or anywhere else.
+    """
+    cols = ["name", "itemClass", "requiredLevel", "itemLevel"]
+    market = with_items(current_market(history, LISTING_FIELDS), catalog(items, cols), "inner")
+    picks = ops.first_pick_per_request(requests, market, carry=["name", "bid", "buyout", "owner", "itemLevel"])
     avg = avg_buyout_by_item(latest_listings(history, ["item", "buyout"])).select("item", "avg_buyout")
-    return (picks.join(avg, "item", "left")
-            .select("request_id", "realm_name", "item_class", "level", "realm_id", "auc", "item",
-                    F.col("name").alias("Name"), F.col("bid").alias("MP"),
-                    F.col("buyout").alias("SP"), F.col("owner").alias("Seller"),
-                    F.col("itemLevel").alias("Item Level"), "avg_buyout"))
+    return picks.join(avg, "item", "left")
+
+
+def search_database_market(spark: SparkSession, requests: DataFrame, url: str, listings_table: str,
+                           catalog_table: str, num_partitions: int = 8, user: str | None = None,
+                           password: str | None = None, driver: str | None = None) -> DataFrame:
+    """Answer searches from listings and a catalogue held in a database.
+
+    Both tables are read once, in parallel ranges, and kept in the shared checkpoint folder for
+    the search, so that the database is not asked again for every step.
+    """
+    listings, items = load_market_from_database(spark, url, listings_table, catalog_table, num_partitions,
+                                                user, password, driver)
+    checkpoint_dir(spark)
+    listings = listings.select("realm_id", "scan_ts", "auc", *LISTING_FIELDS).checkpoint()
+    items = items.select("id", "name", "itemClass", "requiredLevel", "itemLevel").checkpoint()
+    return answer_searches(requests.select("request_id", "realm_name", "item_class", "level"), listings, items).select(
+        "request_id", "realm_id", "auc", "item", "name", "bid", "buyout", "owner", "itemLevel", "avg_buyout")
 
 
 RECOMMEND_GEAR_BATCH_SQL = f"""{CATALOGUED_MARKET_SQL},
@@ -212,6 +239,10 @@ SELECT r.request_id, r.realm_name, r.item_class, r.level, e.realm_id, e.auc, e.i
 FROM search_requests r LEFT JOIN e ON r.request_id = e.request_id LEFT JOIN av ON e.item = av.item"""
 
 
+SEARCH_DATABASE_MARKET_SQL = f"""SELECT request_id, realm_id, auc, item, Name AS name, MP AS bid, SP AS buyout,
+  Seller AS owner, "Item Level" AS itemLevel, avg_buyout FROM ({RECOMMEND_GEAR_BATCH_SQL})"""
+
+
 def recommend_gear(spark: SparkSession, tables_dir: str, realm: str | None = BUSIEST_REALM,
                    item_class: int | None = DEFAULT_ITEM_CLASS,
                    level: int | None = DEFAULT_LEVEL) -> DataFrame:

@@ -61,7 +61,7 @@ def start_latest_market(spark: SparkSession, rows: DataFrame, table_dir: str, ch
 
         stored = read_files(spark, table_dir, schemas.HISTORY,
                             [f for f in current_files(spark, table_dir) if touched(f)])
-        merged = merge_latest_market(stored, batch).repartition("realm_id")
+        merged = merge_latest_market(stored, batch)
         replace_rows(merged, table_dir, "realm_id", replaced=touched)
 
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -87,28 +87,32 @@ def offer_bucket(col: str = "offer_id"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(OFFER_BUCKETS)).cast("int")
 
 
-def start_offer_upserts(spark: SparkSession, events: DataFrame, table_dir: str, checkpoint: str,
-                        available_now: bool = False) -> StreamingQuery:
-    """Upsert offer events into an offers table keyed by offer_id.
+def upsert_offers(events: DataFrame, table_dir: str) -> None:
+    """Merge offer events into an offers table keyed by offer_id.
 
-    The table is split into hash buckets of offer_id so a batch rewrites only
+    The table is split into hash buckets of offer_id, so that a batch rewrites only
     the buckets its offers fall in; an event older than the stored state
-    changes nothing.
+    changes nothing, and nor does merging a batch again.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        buckets = touched_values(batch.select(offer_bucket().alias("bucket")), "bucket")
-        if not buckets:
-            return
+    spark = events.sparkSession
+    buckets = touched_values(events.select(offer_bucket().alias("bucket")), "bucket")
+    if not buckets:
+        return
 
-        def touched(file: str) -> bool:
-            return partition_value(file, "bucket") in buckets
+    def touched(file: str) -> bool:
+        return partition_value(file, "bucket") in buckets
+
+    stored = read_files(spark, table_dir, STORED_OFFER,
+                        [f for f in current_files(spark, table_dir) if touched(f)])
+    merged = offer_ops.merge_offers(stored, events).withColumn("bucket", offer_bucket())
+    replace_rows(merged, table_dir, "bucket", replaced=touched)
 
-        stored = read_files(spark, table_dir, STORED_OFFER,
-                            [f for f in current_files(spark, table_dir) if touched(f)])
-        merged = offer_ops.merge_offers(stored, batch).withColumn("bucket", offer_bucket())
-        replace_rows(merged.repartition("bucket"), table_dir, "bucket", replaced=touched)
 
-    writer = events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+def start_offer_upserts(spark: SparkSession, events: DataFrame, table_dir: str, checkpoint: str,
+                        available_now: bool = False) -> StreamingQuery:
+    """Merge offer events into an offers table as they arrive; read it with ``read_offers``."""
+    writer = (events.writeStream.foreachBatch(lambda batch, batch_id: upsert_offers(batch, table_dir))
+              .option("checkpointLocation", checkpoint))
     return with_trigger(writer, available_now).start()
 
 
@@ -171,7 +175,7 @@ def start_listing_endings(spark: SparkSession, rows: DataFrame, table_dir: str,
             return realm in realms and (day == UP or (realm, day) in corrected)
 
         stored = read_files(spark, table_dir, SPAN, [f for f in files if touched(f)])
-        merged = merge_spans(stored, batch).repartition("realm_id", "ended_day")
+        merged = merge_spans(stored, batch)
         replace_rows(merged, table_dir, "realm_id", "ended_day", replaced=touched)
 
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

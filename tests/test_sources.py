@@ -5,11 +5,14 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.plans import feeds
+from marketlens.plans import feeds, offers
 from marketlens.sources import jdbc
 from marketlens.sources.feeds import read_listings_csv, read_seller_feed, write_listings_csv
+from marketlens.sources.versions import read_current
+from table_checks import data_dir
 
 DERBY = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
@@ -114,7 +117,7 @@ def test_database_round_trip_with_null_keys(spark, tmp_dir):
         again, cat = feeds.load_market_from_database(spark, url, "AUCTIONS_T", "ITEMS_T", parts,
                                                      driver=DERBY)
         assert sorted(r.auc or -1 for r in again.collect()) == [-1, 101, 5000]
-        assert cat.count() == 1
+        assert [tuple(r) for r in cat.collect()] == [(1, "Axe", "[3]", "[2]")]
 
 
 def test_append_pages_to_history_twice_adds_nothing(spark, tmp_dir):
@@ -158,3 +161,44 @@ def test_snapshot_quarantine_names_broken_rules(spark, tmp_dir):
     out = feeds.write_snapshot_quarantine(spark, tables, os.path.join(tmp_dir, "quarantine"))
     rules = {r.pos: sorted(r.rules) for r in out.collect()}
     assert rules == {0: ["bid_above_buyout", "null_id"], 2: ["no_price", "unknown_item"]}
+
+
+def test_hourly_load_updates_emptied_realms_and_changes_nothing_when_repeated(spark, tmp_dir):
+    def page(realm, hour, listings, name="x"):
+        """A made-up page of one realm's scan."""
+        href = None if realm is None else f"https://example.test/data/game/realm/{realm}/auctions"
+        return {"file_name": f"{name}{realm}/20260302T{hour:02d}-p000.json", "fetched_at": "2026-03-02T05:00:00Z",
+                "_links": {"self": {"href": href}},
+                "auctions": None if listings is None else [{"id": a, "item": {"id": 5}, "buyout": 9} for a in listings]}
+
+    def load(*pages):
+        lines = spark.createDataFrame([(json.dumps(p),) for p in pages], "value string")
+        parsed = lines.select(F.from_json("value", schemas.SNAPSHOT_PAGE).alias("p")).select("p.*")
+        market = feeds.refresh_market_tables(spark, parsed, tmp_dir)
+        tables = {t: read_current(spark, f"{tmp_dir}/{t}", schema) for t, schema in
+                  (("history", schemas.HISTORY), ("quarantine", schemas.SNAPSHOT_PAGE))}
+        return (sorted((r.realm_id, r.scan_ts.hour, r.auc) for r in market.collect()),
+                tables["history"].count(), tables["quarantine"].count())
+
+    first = load(page(1, 1, [1, 2]), page(2, 1, [7]), page(3, 1, [4]))
+    assert first == ([("1", 1, 1), ("1", 1, 2), ("2", 1, 7), ("3", 1, 4)], 4, 0)
+    later = [page(1, 2, [2]), page(1, 2, [2]), page(2, 2, []), page(3, 2, None), page(None, 2, [8]),
+             page(3, 0, [6], "late")]
+    expected = ([("1", 2, 2), ("3", 1, 4)], 6, 2)
+    assert load(*later) == expected
+    assert load(*later) == expected
+
+
+def test_current_offers_are_merged_into_their_table_once(spark, tmp_dir):
+    tables = data_dir("sf0.001")
+    first = sorted(map(tuple, offers.apply_offer_events(spark, tables, tmp_dir).collect()))
+    again = sorted(map(tuple, offers.apply_offer_events(spark, tables, tmp_dir).collect()))
+    assert len(first) == len({row[0] for row in first}) > 0 and again == first
+
+
+def test_csv_keeps_an_empty_text_apart_from_a_missing_one(spark, tmp_dir):
+    rows = [(1, 2, None, 4, "", None), (2, 2, 3, None, None, ""), (3, 2, 3, 4, " a ", '"')]
+    path = os.path.join(tmp_dir, "csv")
+    write_listings_csv(spark.createDataFrame(rows, schemas.SELLER_LISTING), path)
+    back, quarantine = read_listings_csv(spark, path)
+    assert sorted(map(tuple, back.collect())) == rows and quarantine.isEmpty()
