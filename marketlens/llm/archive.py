@@ -34,13 +34,20 @@ CAPTURE = ("key string, page_id long, record_type string, payload_digest string,
            "refers_to long, path string, offset long, length long")
 
 
+def quoted_address(url: str | None) -> str:
+    """The address as a record states it, with every character that a URI cannot hold percent-encoded.
+    An address that is already quoted stays as it is."""
+    return quote((url or "").strip(), safe=":/?#[]@!$&()*+,;=%~")
+
+
 def address_key(url: str | None) -> str:
-    """The address with its host reversed, so that a site's captures sort together."""
+    """The quoted address with its host reversed, so that a site's captures sort together."""
+    url = quoted_address(url)
     try:
-        parts = urlsplit((url or "").strip())
+        parts = urlsplit(url)
         host, port = parts.hostname or "", parts.port
     except ValueError:
-        return (url or "").strip()
+        return url
     rest = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
     return ",".join(reversed(host.split("."))) + (f":{port}" if port else "") + ")" + rest
 
@@ -50,7 +57,7 @@ def _record(page_id: int, url: str | None, html: bytes, first: int | None) -> by
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(html)}\r\n\r\n"
     body = http.encode() + (html if first is None else b"")
     lines = ["WARC/1.1", f"WARC-Type: {'response' if first is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
-             "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Target-URI: {quote(url or '', safe=':/?#[]@!$&()*+,;=%~')}",
+             "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Target-URI: {quoted_address(url)}",
              f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http;msgtype=response",
              f"Content-Length: {len(body)}"]
     if first is not None:

@@ -139,7 +139,7 @@ def test_splitting_tree_deals_every_block_once():
 
 def test_archived_pages_are_found_and_read_back(spark, tmp_dir):
     pages = [(1, "http://b.org/x", "<p>one</p>"), (2, None, None), (3, "http://a.org/ä b", "<p>one</p>"), (4, "http://b.org/x", "x" * 10 ** 6),
-             (5, "::bad[", "")]
+             (5, "::bad[", ""), (6, "http://a.org/it's", "six"), (7, ' http://a.org/?q="{x|y}"', "seven"), (8, "http://a.org/%C3%A4%20b", "eight")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
     archive.write_archives(df, f"{tmp_dir}/warc")
     archive.build_index(spark, f"{tmp_dir}/warc", f"{tmp_dir}/index")
@@ -148,6 +148,12 @@ def test_archived_pages_are_found_and_read_back(spark, tmp_dir):
     records = {r["page_id"]: r for r in archive.read_records(spark, f"{tmp_dir}/warc", found).collect()}
     assert records[4]["payload"] == b"x" * 10 ** 6 and records[2]["payload"] == b""
     assert records[1]["payload_digest"] == base64.b32encode(hashlib.sha1(b"<p>one</p>").digest()).decode()
+    for page_id, url, _ in pages:
+        same = {3, 8} if page_id in (3, 8) else {i for i, other, _ in pages if other == url}
+        found = archive.find_captures(spark, f"{tmp_dir}/index", df.filter(F.col("page_id") == page_id))
+        assert {r["page_id"] for r in found.collect()} == same
+    found = archive.find_captures(spark, f"{tmp_dir}/index", df)
+    assert sorted(r["page_id"] for r in archive.read_records(spark, f"{tmp_dir}/warc", found).collect()) == [i for i, _, _ in pages]
 
 
 def test_nearest_vectors_match_brute_force(spark):
