@@ -117,6 +117,30 @@ def _places(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(docs or [none]), np.concatenate(starts or [none])
 
 
+def _owners(ids: np.ndarray, bits: int) -> np.ndarray:
+    """The part that gathers a document's places."""
+    return (mixed(ids.view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def dealt_windows(rows: pa.RecordBatch, window: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """The windows of some texts, dealt to ``2 ** bits`` parts.
+
+    The first place of each hash goes where equal hashes meet.  The later ones are known to repeat
+    and need no counting: they have no hash and go by document, so that a text with
+    many copies, whose windows are the same everywhere, still spreads over all parts.
+    """
+    ids = rows["doc_id"].to_numpy()
+    hashes, text, starts = window_hashes(*word_hashes(rows["text"]), window)
+    first, later = _later(hashes, ids[text], starts)
+    first.sort()
+    later.sort()
+    yield from _dealt((hashes[first] >> np.uint64(64 - bits)).astype(np.int64), hashes=hashes[first],
+                      docs=ids[text[first]], starts=starts[first])
+    for known in _dealt(_owners(ids[text[later]], bits), docs=ids[text[later]], starts=starts[later]):
+        yield pa.RecordBatch.from_arrays([known["part"], pa.nulls(len(known), pa.binary()), known["docs"], known["starts"]],
+                                         ["part", "hashes", "docs", "starts"])
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       window: int = WINDOW) -> DataFrame:
     """``doc_id, passages``: for each document with words to remove, the maximal intervals of
@@ -134,18 +158,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def hashed(batch):
         for rows in slices(batch, [len(x.as_buffer() or b"") for x in batch["text"]], TEXT_AT_ONCE):
-            ids = rows["doc_id"].to_numpy()
-            hashes, text, starts = window_hashes(*word_hashes(rows["text"]), window)
-            first, later = _later(hashes, ids[text], starts)
-            first.sort()
-            yield from _dealt((hashes[first] >> np.uint64(64 - bits)).astype(np.int64), hashes=hashes[first],
-                              docs=ids[text[first]], starts=starts[first])
-            if len(later):  # known already: these only pass through some bucket
-                later.sort()
-                part = int(hashes[later[0]] >> np.uint64(64 - bits))
-                yield pa.RecordBatch.from_pydict({
-                    "part": [part], "hashes": pa.array([None], pa.binary()),
-                    "docs": [ids[text[later]].astype("<i8").tobytes()], "starts": [_planes(starts[later])]})
+            yield from dealt_windows(rows, window, bits)
 
     def counted(rows: pa.Table) -> pa.Table:
         known = rows.filter(rows["hashes"].is_null())
@@ -163,8 +176,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         ids, starts = np.append(ids[shared[later]], known_ids), np.append(starts[shared[later]], known_starts)
         order = np.lexsort((starts, ids))
         ids, starts = ids[order], starts[order]
-        groups = (mixed(ids.view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int64)
-        return pa.Table.from_batches(_dealt(groups, docs=ids, starts=starts), pa.schema(
+        return pa.Table.from_batches(_dealt(_owners(ids, bits), docs=ids, starts=starts), pa.schema(
             [("part", pa.int64()), ("docs", pa.binary()), ("starts", pa.binary())]))
 
     def merged(rows: pa.Table) -> pa.Table:

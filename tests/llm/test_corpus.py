@@ -6,8 +6,10 @@ import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -58,6 +60,15 @@ def test_repeated_passages_match_brute_force(docs):
     assert {i: t for i, (t,) in collected(twice).items()} == {i: t for i, (_, t) in want.items()}
 
 
+def test_places_of_a_text_with_many_copies_spread_over_all_parts():
+    rows = pa.RecordBatch.from_pydict({"doc_id": np.arange(2000), "text": pa.array([" ".join(SHARED).encode()] * 2000)})
+    held = Counter()
+    for batch in passages.dealt_windows(rows, 20, 4):
+        for part, places in zip(batch["part"].to_pylist(), batch["docs"].to_pylist()):
+            held[part] += len(places) // 8
+    assert sum(held.values()) == 2000 * 11 and len(held) == 16 and max(held.values()) < 2 * min(held.values())
+
+
 def test_near_duplicate_classes_match_brute_force(spark, docs, monkeypatch):
     prints = {i: simhash.fingerprint((t or "").encode()) for i, t in TEXTS}
     root = {i: i for i in prints}
