@@ -2,14 +2,16 @@
 
 A page is read once into text blocks and the element subtrees that hold them.  Each subtree has a hash
 of its markup and text.  Spark counts on how many pages of a host each hash occurs; subtrees
-that recur on many of them are the site's template and go, with all they hold.  What the markup itself
-declares to be no content (navigation, footers, forms, scripts, adverts, comments...) goes anyway.
+that recur on several of them are the site's template and go, with all they hold.  Pages count only if
+they differ in their other text: an article that a site serves under many addresses is no template.
+What the markup itself declares to be no content (navigation, footers, forms, scripts, adverts, comments...) goes anyway.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import accumulate
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -127,7 +129,7 @@ def page_host(url: str | None) -> str:
 
 def read_pages(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
     """``page_id, url, host, blocks, subtrees`` per row.  Where a page has articles, only the blocks in
-    them count, unless they are empty."""
+    them count, unless they are empty.  ``others`` of a subtree stands for the page's text outside it."""
     def batch(rows):
         for start in range(0, rows.num_rows, 500):
             part, blocks, subtrees = rows.slice(start, 500), [], []
@@ -135,16 +137,18 @@ def read_pages(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> Da
                 page = Page(html or "")
                 inside = any(within for _, within in page.blocks)
                 blocks.append([text if within or not inside else "" for text, within in page.blocks])
-                subtrees.append([{"hash": h, "first": a, "stop": b} for h, a, b in page.subtrees])
+                sums = [0, *accumulate(xxh64_intdigest(text.encode("utf-8", "replace")) if text else 0 for text in blocks[-1])]
+                subtrees.append([{"hash": h, "first": a, "stop": b, "others": (sums[-1] - sums[b] + sums[a]) % (1 << 64) - (1 << 63)}
+                                 for h, a, b in page.subtrees])
             yield pa.RecordBatch.from_arrays(
                 [part["page_id"], part["url"], pa.array(map(page_host, part["url"].to_pylist()), pa.string()),
                  pa.array(blocks, pa.list_(pa.string())), pa.array(subtrees, trees)],
                 ["page_id", "url", "host", "blocks", "subtrees"])
 
-    trees = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("stop", pa.int32())]))
+    trees = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("stop", pa.int32()), ("others", pa.int64())]))
     slim = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     return map_arrow(slim, batch, "page_id long, url string, host string, blocks array<string>, "
-                                  "subtrees array<struct<hash: long, first: int, stop: int>>")
+                                  "subtrees array<struct<hash: long, first: int, stop: int, others: long>>")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -152,10 +156,10 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """``page_id, url, text`` per row: the main text, its blocks in page order joined by one space.
 
     A null or empty page has an empty text.  Pages without a readable address count as one host.
-    Rows that repeat a page count one by one.  Other columns are not read.
+    Each row has its text, but copies of a page count as one page of their host.  Other columns are not read.
     """
     read = read_pages(pages, id_col, url_col, html_col)
-    seen = (read.select("host", F.explode(F.array_distinct(F.col("subtrees.hash"))).alias("hash"))
+    seen = (read.select("host", F.inline("subtrees")).select("host", "hash", "others").distinct()
             .groupBy("host", "hash").count().filter(F.col("count") >= template_pages))
     sizes = pages.select(F.col(url_col).alias("url"))
     sizes = map_arrow(sizes, lambda rows: iter([pa.RecordBatch.from_arrays(
@@ -167,7 +171,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     gone = F.filter("subtrees", lambda t: F.array_contains("templates", t["hash"]))
     kept = F.filter("blocks", lambda text, i: (text != "") & ~F.exists("gone", lambda t: (t["first"] <= i) & (i < t["stop"])))
     return (read.join(templates, read.host == templates.site, "left")
-            .withColumn("gone", F.when(F.col("templates").isNull(), F.array().cast("array<struct<hash: long, first: int, stop: int>>"))
+            .withColumn("gone", F.when(F.col("templates").isNull(), F.array().cast("array<struct<hash: long, first: int, stop: int, others: long>>"))
                         .otherwise(gone))
             .select("page_id", "url", F.array_join(kept, " ").alias("text")))
 

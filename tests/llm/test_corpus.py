@@ -196,6 +196,13 @@ def test_page_text_leaves_out_what_a_site_repeats(spark):
     assert got == {i: (f"Fish & chips {i} two {i}",) for i in range(8)} | {8: ("",), 9: ("plain text",)}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<body><div>Our site</div><div>Story {0}</div></body>"
+    rows = [(i, f"http://a.org/{i}", page.format(i)) for i in range(8)] + [(i, f"http://a.org/8?from={i}", page.format(8)) for i in range(8, 20)]
+    got = collected(html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text"))
+    assert got == {i: (f"Story {min(i, 8)}",) for i in range(20)}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     for result in (passages.without_repeated_passages(none), simhash.near_duplicate_classes(none), exact_dedup.duplicate_groups(none),
