@@ -17,12 +17,12 @@ from urllib.parse import urlsplit
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from marketlens.llm.common import map_arrow, read_documents, saved
 
-#: A subtree is template if it is on so many pages of its host, and on such a share of them.
-TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.05
+#: A subtree is template if it is on so many pages of its host, however large the host.
+TEMPLATE_PAGES = 5
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub "
                    "sup time tt u var wbr".split())
@@ -128,13 +128,14 @@ def page_host(url: str | None) -> str:
 
 
 def read_pages(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
-    """``page_id, url, host, blocks, subtrees`` per row.  Where a page has articles, only the blocks in
+    """``page_id, url, host, digest, blocks, subtrees`` per row.  Where a page has articles, only the blocks in
     them count, unless they are empty.  ``others`` of a subtree stands for the page's text outside it."""
     def batch(rows):
         for start in range(0, rows.num_rows, 500):
-            part, blocks, subtrees = rows.slice(start, 500), [], []
+            part, digests, blocks, subtrees = rows.slice(start, 500), [], [], []
             for html in part["html"].to_pylist():
                 page = Page(html or "")
+                digests.append(xxh3_128_digest((html or "").encode("utf-8", "replace")))
                 inside = any(within for _, within in page.blocks)
                 blocks.append([text if within or not inside else "" for text, within in page.blocks])
                 sums = [0, *accumulate(xxh64_intdigest(text.encode("utf-8", "replace")) if text else 0 for text in blocks[-1])]
@@ -142,37 +143,32 @@ def read_pages(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> Da
                                  for h, a, b in page.subtrees])
             yield pa.RecordBatch.from_arrays(
                 [part["page_id"], part["url"], pa.array(map(page_host, part["url"].to_pylist()), pa.string()),
-                 pa.array(blocks, pa.list_(pa.string())), pa.array(subtrees, trees)],
-                ["page_id", "url", "host", "blocks", "subtrees"])
+                 pa.array(digests, pa.binary()), pa.array(blocks, pa.list_(pa.string())), pa.array(subtrees, trees)],
+                ["page_id", "url", "host", "digest", "blocks", "subtrees"])
 
     trees = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("stop", pa.int32()), ("others", pa.int64())]))
     slim = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-    return map_arrow(slim, batch, "page_id long, url string, host string, blocks array<string>, "
+    return map_arrow(slim, batch, "page_id long, url string, host string, digest binary, blocks array<string>, "
                                   "subtrees array<struct<hash: long, first: int, stop: int, others: long>>")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                 template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:
+                 template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """``page_id, url, text`` per row: the main text, its blocks in page order joined by one space.
 
     A null or empty page has an empty text.  Pages without a readable address count as one host.
     Each row has its text, but copies of a page count as one page of their host.  Other columns are not read.
     """
     read = read_pages(pages, id_col, url_col, html_col)
-    seen = (read.select("host", F.inline("subtrees")).select("host", "hash", "others").distinct()
-            .groupBy("host", "hash").count().filter(F.col("count") >= template_pages))
-    sizes = pages.select(F.col(url_col).alias("url"))
-    sizes = map_arrow(sizes, lambda rows: iter([pa.RecordBatch.from_arrays(
-        [pa.array(map(page_host, rows["url"].to_pylist()), pa.string())], ["site"])]), "site string").groupBy("site").agg(
-        F.count("*").alias("pages"))
-    # A page has few subtrees, so few can be on a twentieth of a host's pages: the list per host is short.
-    templates = saved(seen.join(sizes, seen.host == sizes.site).filter(F.col("count") >= template_share * F.col("pages"))
-                      .groupBy("site").agg(F.collect_list("hash").alias("templates")))
-    gone = F.filter("subtrees", lambda t: F.array_contains("templates", t["hash"]))
-    kept = F.filter("blocks", lambda text, i: (text != "") & ~F.exists("gone", lambda t: (t["first"] <= i) & (i < t["stop"])))
-    return (read.join(templates, read.host == templates.site, "left")
-            .withColumn("gone", F.when(F.col("templates").isNull(), F.array().cast("array<struct<hash: long, first: int, stop: int, others: long>>"))
-                        .otherwise(gone))
+    found = saved(read.filter(F.size("subtrees") > 0).select("host", "digest", "subtrees")).select("host", "digest", F.inline("subtrees"))
+    templates = saved(found.select("host", "hash", "others").distinct().groupBy("host", "hash").count()
+                      .filter(F.col("count") >= template_pages).select("host", "hash"))
+    # Equal pages of a host lose the same subtrees, so host and digest stand for the page.
+    gone = saved(found.join(templates, ["host", "hash"], "left_semi").groupBy("host", "digest")
+                 .agg(F.collect_set(F.struct("first", "stop")).alias("gone")))
+    spans = F.coalesce("gone", F.array().cast("array<struct<first: int, stop: int>>"))
+    kept = F.filter("blocks", lambda text, i: (text != "") & ~F.exists("spans", lambda t: (t["first"] <= i) & (i < t["stop"])))
+    return (read.drop("subtrees").join(gone, ["host", "digest"], "left").withColumn("spans", spans)
             .select("page_id", "url", F.array_join(kept, " ").alias("text")))
 
 

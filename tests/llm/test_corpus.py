@@ -203,6 +203,12 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got == {i: (f"Story {min(i, 8)}",) for i in range(20)}
 
 
+def test_template_on_few_pages_of_a_large_site_goes(spark):
+    rows = [(i, f"http://a.org/{i}", f"<body>{'<div>Sale ends soon</div>' if i < 8 else ''}<div>Story {i}</div></body>") for i in range(400)]
+    got = collected(html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text"))
+    assert got == {i: (f"Story {i}",) for i in range(400)}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     for result in (passages.without_repeated_passages(none), simhash.near_duplicate_classes(none), exact_dedup.duplicate_groups(none),
