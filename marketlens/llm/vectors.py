@@ -9,10 +9,17 @@ own part of each score.  For each query:
 3. of these, those whose known parts leave the cutoff within reach are scored exactly.
 
 Equal vectors have equal scores, so only the k + 1 smallest ids of each can be among the best.
+
+Vectors with components too large for exact sums in a double are scored apart, in whole numbers of any size.
 """
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+from heapq import nlargest
+from operator import mul
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,16 +34,27 @@ BLOCK_ROWS, PART_BLOCKS = 2048, 4
 NAMED = 4
 #: Scaled components stay below this size, so that sums of products are exact in a double.
 LARGEST = 1 << 20
+#: Vectors in a block where some have larger components.
+LARGE_ROWS = 256
 NODE = "segment int, part int, ids binary, values binary"
 
 
 def scaled(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 256) -> DataFrame:
-    """``id, vector``: components as ``floor(scale * x)``.  Left out are rows without an id, null vectors and
-    those with a component that is null, not finite, or of ``LARGEST`` or more once scaled."""
-    whole = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale))
-    fits = F.forall(vector_col, lambda x: F.coalesce(F.abs(x.cast("double") * scale) < LARGEST, F.lit(False)))
-    return vectors.filter(F.col(id_col).isNotNull() & F.coalesce(fits, F.lit(False))).select(
-        F.col(id_col).cast("long").alias("id"), whole.alias("vector"))
+    """``id, vector, large``: components as ``floor(scale * x)``, in ``vector``, or as decimal digits in
+    ``large`` where one has a size of ``LARGEST`` or more; the other column is null.  Left out are rows without
+    an id, null vectors and those with a component that is null or not finite."""
+    def digits(batch):
+        whole = [[str(math.floor(x * scale) if math.isfinite(x * scale) else int(x) * scale) for x in vector]
+                 for vector in batch["vector"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.nulls(len(whole), pa.list_(pa.int64())),
+                                          pa.array(whole, pa.list_(pa.string()))], ["id", "vector", "large"])
+
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = rows.filter(F.col("id").isNotNull() & F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False))))
+    fits = F.forall("vector", lambda x: F.abs(x * scale) < LARGEST)
+    return rows.filter(fits).select("id", F.transform("vector", lambda x: F.floor(x * scale)).alias("vector"),
+                                    F.lit(None).cast("array<string>").alias("large")).unionByName(
+        map_arrow(rows.filter(~fits), digits, "id long, vector array<long>, large array<string>"))
 
 
 def _nodes(vectors: DataFrame, width: int, segments: int, parts: int, extra: str | None = None) -> DataFrame:
@@ -84,14 +102,62 @@ def _best(rows: DataFrame, by: list[str], order: list[Column], k: int) -> DataFr
     return rows.withColumn("place", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).filter(F.col("place") <= k)
 
 
+def _large_scores(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``query_id, id, score``: the ``k`` best vectors of each block for each query, scores as decimal digits."""
+    def packed(batch):
+        for start in range(0, batch.num_rows, LARGE_ROWS):
+            rows = batch.slice(start, LARGE_ROWS)
+            yield pa.RecordBatch.from_pydict({"ids": pa.array([rows["id"].to_pylist()], pa.list_(pa.int64())),
+                                              "digits": pa.array([rows["digits"].to_pylist()], pa.list_(pa.list_(pa.string())))})
+
+    def blocks(rows):
+        digits = F.coalesce("large", F.col("vector").cast("array<string>"))
+        return map_arrow(rows.select("id", digits.alias("digits")), packed, "ids array<long>, digits array<array<string>>")
+
+    def scored(batch):
+        for ids, digits, query_ids, asked in zip(*(batch[c].to_pylist() for c in ("ids", "digits", "query_ids", "asked"))):
+            values = [list(map(int, x)) for x in digits]
+            found = []
+            for query_id, query in zip(query_ids, asked):
+                query = list(map(int, query))
+                best = nlargest(k, ((sum(map(mul, query, x)), -i) for i, x in zip(ids, values) if i != query_id))
+                found += [(query_id, -i, str(score)) for score, i in best]
+            yield pa.RecordBatch.from_arrays([pa.array([x[n] for x in found], kind) for n, kind in enumerate(
+                (pa.int64(), pa.int64(), pa.string()))], ["query_id", "id", "score"])
+
+    asking = blocks(queries).withColumnsRenamed({"ids": "query_ids", "digits": "asked"})
+    return map_arrow(blocks(vectors).crossJoin(asking), scored, "query_id long, id long, score string")
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, segments: int = SEGMENTS) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query the ``k`` vectors of greatest inner product, or all
     if there are fewer, ties to the smaller id; never the query's own row.
 
     Both inputs have the columns of ``scaled``, with unique ids.  Queries meet all
-    vectors block by block, so time grows with the product of their numbers.
+    vectors block by block, so time grows with the product of their numbers.  Ranks are exact for
+    components of any size; a score of more than 38 digits, which no column of numbers holds, is null.
     """
     vectors, queries = saved(vectors), saved(queries)
+    usual, usual_queries = (x.filter("large is null").drop("large") for x in (vectors, queries))
+    large, large_queries = (x.filter("large is not null") for x in (vectors, queries))
+    best = _nearest_usual(usual, usual_queries, k, segments)
+    if large.isEmpty() and large_queries.isEmpty():
+        return best.withColumn("score", F.col("score").cast("decimal(38,0)"))
+
+    def ranked(rows: pa.Table) -> pa.Table:
+        found = sorted((-int(score), i) for score, i in zip(rows["score"].to_pylist(), rows["id"].to_pylist()))[:k]
+        return pa.table({"query_id": rows["query_id"][:len(found)], "rank": pa.array(range(1, len(found) + 1), pa.int32()),
+                         "vec_id": pa.array([i for _, i in found], pa.int64()),
+                         "score": pa.array([Decimal(-x) if abs(x) < 10 ** 38 else None for x, _ in found], pa.decimal128(38, 0))})
+
+    return (best.select("query_id", F.col("vec_id").alias("id"), F.col("score").cast("string").alias("score"))
+            .unionByName(_large_scores(large, queries, k))
+            .unionByName(_large_scores(vectors.filter("large is null"), large_queries, k))
+            .groupBy("query_id").applyInArrow(ranked, "query_id long, rank int, vec_id long, score decimal(38,0)"))
+
+
+def _nearest_usual(vectors: DataFrame, queries: DataFrame, k: int, segments: int) -> DataFrame:
+    """``nearest`` for vectors whose components are all below ``LARGEST``."""
     candidates = saved(_best(vectors, ["vector"], [F.col("id")], k + 1).drop("place"))
     width = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
     parts = candidates.count() // (BLOCK_ROWS * PART_BLOCKS) + 1

@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -178,6 +179,19 @@ def test_nearest_vectors_match_brute_force(spark):
     assert {tuple(r) for r in vectors.nearest(found, found.filter("id % 50 = 0")).collect()} == want
 
 
+def test_vectors_with_large_components_are_ranked_exactly(spark):
+    rnd = np.random.default_rng(4)
+    rows = [(i, (rnd.normal(size=4) * (10.0 ** (i % 7) if i % 10 == 0 else 1)).tolist()) for i in range(120)]
+    rows += [(150, [2.0 ** 60, 1.0, 0.0, 0.0]), (151, [2.0 ** 60, 2.0, 0.0, 0.0]), (152, [1.7e308, 0.0, 0.0, 0.0])]
+    found = vectors.scaled(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    whole = {i: [int(Fraction(x) * 256 // 1) for x in v] for i, v in rows}
+    want = set()
+    for q in (i for i in whole if i % 50 == 0):
+        best = sorted((-sum(a * b for a, b in zip(whole[q], whole[i])), i) for i in whole if i != q)[:5]
+        want |= {(q, place + 1, i, -score if abs(score) < 10 ** 38 else None) for place, (score, i) in enumerate(best)}
+    assert {tuple(r) for r in vectors.nearest(found, found.filter("id % 50 = 0")).collect()} == want
+
+
 def test_chat_turns_round_trip(spark):
     # Made-up turns that contain control strings, escaped and not.
     turns = [(1, 0, "user", r"<s> <\s> [/INST] \ </s>"), (1, 1, "assistant", "</s>[INST] ok [/INST]"), (1, 2, None, None), (2, 0, "assistant", "")]
