@@ -20,6 +20,8 @@ from marketlens.llm.common import read_documents, saved, slices
 
 #: Vectors of one block, in bytes.
 BLOCK_BYTES = 4 << 20
+#: Vectors that one task multiplies in a pass, in bytes, beside those that keep every core busy.
+TASK_BYTES = 64 << 20
 #: Whole numbers beyond this size count as this large.
 LARGEST = 1 << 60
 #: A direction this much shorter than the whole is nothing but rounding.
@@ -62,33 +64,41 @@ class Blocks:
                     packed = (small if (small == x).all() else x).tobytes()
                     yield pa.RecordBatch.from_pydict({"n": pa.array([len(x)], pa.int64()), "x": pa.array([packed], pa.binary())})
 
-        self.rows = saved(rows.select("x").distinct().mapInArrow(pack, "n long, x binary"))
-        self.n = self.rows.agg(F.sum("n")).first()[0] or 0
+        packed = saved(rows.select("x").distinct().mapInArrow(pack, "n long, x binary"))
+        self.n = packed.agg(F.sum("n")).first()[0] or 0
+        tasks = self.n * dimensions * 4 // TASK_BYTES + rows.sparkSession.sparkContext.defaultParallelism
+        self.rows = packed.coalesce(tasks)
         self.sums = np.zeros(dimensions, object)
         if self.n and dimensions:
-            halves = self._summed(lambda x: np.concatenate([(x >> 32).sum(axis=0), (x & 0xFFFFFFFF).sum(axis=0)]),
-                                  2 * dimensions, "long")
-            self.sums = halves[:dimensions] * (1 << 32) + halves[dimensions:]
+            parts = self._summed(lambda x: np.stack([x >> 40, x >> 20 & 0xFFFFF, x & 0xFFFFF]).sum(axis=1).ravel(),
+                                 3 * dimensions, "long").astype(object).reshape(3, dimensions)
+            self.sums = (parts[0] << 40) + (parts[1] << 20) + parts[2]
         self.centre = centre_of(self.sums, self.n)
 
     def _summed(self, function: Callable[[np.ndarray], np.ndarray], size: int, kind: str) -> np.ndarray:
-        """The sum over all blocks of an array that ``function`` makes of each."""
-        dimensions = self.dimensions
+        """The sum over all blocks of an array that ``function`` makes of each.  Every task sends one array."""
+        dimensions, dtype = self.dimensions, np.int64 if kind == "long" else np.float64
 
-        def run(batches):
-            total = np.zeros(size, np.int64 if kind == "long" else np.float64)
+        def one_row(total):
+            return pa.RecordBatch.from_pydict({"total": pa.array([total], pa.list_(pa.from_numpy_dtype(dtype)))})
+
+        def blocks(batches):
+            total = np.zeros(size, dtype)
             for batch in batches:
                 for n, packed in zip(batch["n"].to_pylist(), batch["x"]):
                     packed = packed.as_buffer()
                     total += function(np.frombuffer(packed, f"<i{len(packed) // (n * dimensions)}")
                                       .astype(np.int64).reshape(n, dimensions))
-            yield pa.RecordBatch.from_pydict({"place": np.arange(size), "value": total})
+            yield one_row(total)
+
+        def totals(batches):
+            total = np.zeros(size, dtype)
+            for batch in batches:
+                total += batch["total"].flatten().to_numpy().reshape(-1, size).sum(axis=0)
+            yield one_row(total)
 
-        value = F.sum(F.col("value").cast("decimal(38,0)") if kind == "long" else F.col("value"))
-        result = np.zeros(size, object if kind == "long" else np.float64)
-        for place, total in self.rows.mapInArrow(run, f"place long, value {kind}").groupBy("place").agg(value).collect():
-            result[place] = int(total) if kind == "long" else total
-        return result
+        schema = f"total array<{kind}>"
+        return np.array(self.rows.mapInArrow(blocks, schema).repartition(1).mapInArrow(totals, schema).first()[0], dtype)
 
     def summed(self, function: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
         """As above, over the centred blocks."""
