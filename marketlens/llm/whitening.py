@@ -98,7 +98,8 @@ class Blocks:
             yield one_row(total)
 
         schema = f"total array<{kind}>"
-        return np.array(self.rows.mapInArrow(blocks, schema).repartition(1).mapInArrow(totals, schema).first()[0], dtype)
+        total, = self.rows.mapInArrow(blocks, schema).repartition(1).mapInArrow(totals, schema).collect()
+        return np.array(total[0], dtype)
 
     def summed(self, function: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
         """As above, over the centred blocks."""
