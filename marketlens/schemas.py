@@ -89,6 +89,7 @@ LISTING = T.StructType([
 ])
 
 HISTORY = T.StructType(LISTING.fields + [T.StructField("landed_at", T.TimestampType())])
+SCAN = T.StructType([HISTORY["realm_id"], HISTORY["scan_ts"]])
 HISTORY_COLUMNS = LISTING_COLUMNS + ["landed_at"]
 
 SELLER_LISTING = T.StructType([

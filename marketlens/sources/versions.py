@@ -69,3 +69,8 @@ def replace_rows(rows: DataFrame, table_dir: str, *partition_cols: str,
     files = kept + [unquote(f) for f in written]
     (spark.createDataFrame([(f,) for f in files], "value string").coalesce(1)
      .write.text(f"{table_dir}/versions/{number}"))
+
+
+def append_rows(rows: DataFrame, table_dir: str, *partition_cols: str) -> None:
+    """Make a new version that has ``rows`` too."""
+    replace_rows(rows, table_dir, *partition_cols, replaced=lambda file: False)

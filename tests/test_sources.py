@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.plans import feeds, offers
-from marketlens.sources import jdbc
+from marketlens.sources import jdbc, versions
 from marketlens.sources.feeds import read_listings_csv, read_seller_feed, write_listings_csv
-from marketlens.sources.versions import read_current
+from marketlens.sources.versions import current_files, read_current
 from table_checks import data_dir
 
 DERBY = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
@@ -163,30 +163,81 @@ def test_snapshot_quarantine_names_broken_rules(spark, tmp_dir):
     assert rules == {0: ["bid_above_buyout", "null_id"], 2: ["no_price", "unknown_item"]}
 
 
+def made_up_page(realm, hour, listings, name="x", bid=None, day="20260302"):
+    """A made-up page of one realm's scan."""
+    href = None if realm is None else f"https://example.test/data/game/realm/{realm}/auctions"
+    return {"file_name": f"{name}{realm}/{day}T{hour:02d}-p000.json", "fetched_at": "2026-03-02T05:00:00Z",
+            "_links": {"self": {"href": href}},
+            "auctions": None if listings is None else [{"id": a, "item": {"id": 5}, "buyout": 9, "bid": bid} for a in listings]}
+
+
+def load_pages(spark, folder, *pages):
+    """Current market, history and quarantine after one more load."""
+    lines = spark.createDataFrame([(json.dumps(p),) for p in pages], "value string")
+    parsed = lines.select(F.from_json("value", schemas.SNAPSHOT_PAGE).alias("p")).select("p.*")
+    market = feeds.refresh_market_tables(spark, parsed, folder)
+    tables = {t: read_current(spark, f"{folder}/{t}", schema) for t, schema in
+              (("history", schemas.HISTORY), ("quarantine", schemas.SNAPSHOT_PAGE))}
+    return (sorted((r.realm_id, r.scan_ts.hour, r.auc) for r in market.collect()),
+            tables["history"].count(), tables["quarantine"].count())
+
+
 def test_hourly_load_updates_emptied_realms_and_changes_nothing_when_repeated(spark, tmp_dir):
-    def page(realm, hour, listings, name="x"):
-        """A made-up page of one realm's scan."""
-        href = None if realm is None else f"https://example.test/data/game/realm/{realm}/auctions"
-        return {"file_name": f"{name}{realm}/20260302T{hour:02d}-p000.json", "fetched_at": "2026-03-02T05:00:00Z",
-                "_links": {"self": {"href": href}},
-                "auctions": None if listings is None else [{"id": a, "item": {"id": 5}, "buyout": 9} for a in listings]}
-
-    def load(*pages):
-        lines = spark.createDataFrame([(json.dumps(p),) for p in pages], "value string")
-        parsed = lines.select(F.from_json("value", schemas.SNAPSHOT_PAGE).alias("p")).select("p.*")
-        market = feeds.refresh_market_tables(spark, parsed, tmp_dir)
-        tables = {t: read_current(spark, f"{tmp_dir}/{t}", schema) for t, schema in
-                  (("history", schemas.HISTORY), ("quarantine", schemas.SNAPSHOT_PAGE))}
-        return (sorted((r.realm_id, r.scan_ts.hour, r.auc) for r in market.collect()),
-                tables["history"].count(), tables["quarantine"].count())
-
-    first = load(page(1, 1, [1, 2]), page(2, 1, [7]), page(3, 1, [4]))
+    page = made_up_page
+    first = load_pages(spark, tmp_dir, page(1, 1, [1, 2]), page(2, 1, [7]), page(3, 1, [4]))
     assert first == ([("1", 1, 1), ("1", 1, 2), ("2", 1, 7), ("3", 1, 4)], 4, 0)
     later = [page(1, 2, [2]), page(1, 2, [2]), page(2, 2, []), page(3, 2, None), page(None, 2, [8]),
              page(3, 0, [6], "late")]
     expected = ([("1", 2, 2), ("3", 1, 4)], 6, 2)
-    assert load(*later) == expected
-    assert load(*later) == expected
+    assert load_pages(spark, tmp_dir, *later) == expected
+    files = {t: current_files(spark, f"{tmp_dir}/{t}") for t in ("history", "market")}
+    assert load_pages(spark, tmp_dir, *later) == expected
+    assert files == {t: current_files(spark, f"{tmp_dir}/{t}") for t in files}
+
+
+def test_hourly_load_remembers_scans_that_found_nothing(spark, tmp_dir):
+    full, empty = made_up_page(1, 9, [1, 2]), made_up_page(1, 10, [])
+    assert [len(load_pages(spark, tmp_dir, page)[0]) for page in (full, empty, full)] == [2, 0, 0]
+
+
+def test_pages_may_land_in_any_order_and_any_split(spark, tmp_dir):
+    pages = [made_up_page(1, 1, [1, 2]), made_up_page(1, 2, [2]), made_up_page(1, 2, [3], "second"), made_up_page(2, 3, []),
+             made_up_page(2, 1, [5]), made_up_page(1, 0, [9])]
+    loads = [[pages], [pages[3:], pages[1:3], pages[:1]]]
+    results = []
+    for i, parts in enumerate(loads):
+        for part in parts:
+            result = load_pages(spark, f"{tmp_dir}/{i}", *part)
+        results.append(result)
+    assert results == [([("1", 2, 2), ("1", 2, 3)], 6, 0)] * len(loads)
+
+
+def test_loads_of_past_months_are_merged(spark, tmp_dir):
+    days = ["20260301", "20260302", "20260401", "20260303"]
+    for n, day in enumerate(days, 1):
+        loaded = load_pages(spark, tmp_dir, made_up_page(1, 5, [n, 100], day=day), made_up_page(2, 5, [n], day="20260301"))
+        files = [f.split("scan_month=")[1][:7] for f in current_files(spark, f"{tmp_dir}/history") if "realm_id=1/" in f]
+        assert loaded[1] == 3 * n
+        assert [files.count(month) for month in sorted(set(files))[:-1]] == [1] * (len(set(files)) - 1)
+
+
+@pytest.mark.parametrize("failing", ["scans", "market", "history"])
+def test_a_load_stopped_midway_is_made_good_by_the_next(spark, tmp_dir, monkeypatch, failing):
+    load_pages(spark, tmp_dir, made_up_page(1, 1, [1, 2]), made_up_page(2, 1, [3]))
+    pages = [made_up_page(1, 2, [2, 4]), made_up_page(2, 2, [])]
+    replace = versions.replace_rows
+
+    def stop(rows, table_dir, *args, **kwargs):
+        if table_dir.endswith(failing):
+            raise OSError("stopped")
+        replace(rows, table_dir, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(versions, "replace_rows", stop)
+        patch.setattr(feeds, "replace_rows", stop)
+        with pytest.raises(OSError):
+            load_pages(spark, tmp_dir, *pages)
+    assert load_pages(spark, tmp_dir, *pages) == ([("1", 2, 2), ("1", 2, 4)], 5, 0)
 
 
 def test_current_offers_are_merged_into_their_table_once(spark, tmp_dir):
