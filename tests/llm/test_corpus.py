@@ -223,6 +223,33 @@ def test_template_on_few_pages_of_a_large_site_goes(spark):
     assert got == {i: (f"Story {i}",) for i in range(400)}
 
 
+def texts_of(spark, pages):
+    rows = [(i, f"http://a.org/{i}", page) for i, page in enumerate(pages)]
+    return [r["text"] for r in html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_recurring_headings_and_cells_of_an_unmarked_article_stay(spark):
+    menu = "<ul><li><a href='/'>Home</a></li><li><a href='/b'>Blog</a></li></ul>"
+    text = "<h2>Summary</h2><p>Story {0}</p><h2>References</h2><table><tr><td>Yes<td>6</table>"
+    for page in (f"<body>{menu}{text}</body>", f"<body>{menu}<p>Since 1999</p><div class='a'><div>Sale!</div>{text}</div><p>Since 1999</p></body>"):
+        assert texts_of(spark, [page.format(i) for i in range(8)]) == [f"Summary Story {i} References Yes 6" for i in range(8)]
+
+
+def test_names_that_only_contain_a_layout_word_stay(spark):
+    page = ("<article><div class='social-history'>Peasants</div><div id='search-for-truth'>Found</div><h2 id='comments'>Comments</h2>"
+            "<div class='site-footer'>no</div><div class='big comment-list'>no</div><div role='search'>no</div></article>")
+    assert texts_of(spark, [page]) == ["Peasants Found Comments"]
+
+
+def test_template_is_what_recurs_by_a_plain_count(spark):
+    """Pages of random sections: brute force counts, for each section, the pages on which it stands."""
+    rng = random.Random(5)
+    pages = [[rng.choice("abcdefghijklmnop") * 3 for _ in range(4)] + [f"own {i}"] for i in range(30)]
+    held = {s: sum(s in page for page in pages) for page in pages for s in page}
+    got = texts_of(spark, ["".join(f"<div>{s}</div>" for s in page) for page in pages])
+    assert got == [" ".join(s for s in page if held[s] < html.TEMPLATE_PAGES) for page in pages]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     for result in (passages.without_repeated_passages(none), simhash.near_duplicate_classes(none), exact_dedup.duplicate_groups(none),
