@@ -106,6 +106,15 @@ def test_equal_texts_share_the_longest_copy(docs):
     assert {i: v[:3] for i, v in collected(exact_dedup.duplicate_groups(docs)).items()} == {i: v[:3] for i, v in want.items()}
 
 
+@pytest.mark.parametrize("hash_every_text", [True, False])
+def test_rows_that_share_or_lack_an_id_each_have_a_result(spark, hash_every_text):
+    start = "x" * 200
+    rows = [(None, "a b"), (None, "ab "), (1, "ab"), (1, "ab"), (1, start + "1"), (1, start + "2"), (2, start + "2 "), (3, "alone")]
+    got = exact_dedup.duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), hash_every_text=hash_every_text)
+    want = [(None, None, 4, True)] * 2 + [(1, None, 4, False)] * 2 + [(1, 1, 1, True), (1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True)]
+    assert sorted(map(str, (tuple(r)[:4] for r in got.collect()))) == sorted(map(str, want))
+
+
 def test_tokens_equal_tiktoken_and_come_back(docs):
     ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     model = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks={t: i for i, t in enumerate(ranks)}, special_tokens={})
