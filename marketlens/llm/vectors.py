@@ -114,6 +114,8 @@ def _large_scores(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         digits = F.coalesce("large", F.col("vector").cast("array<string>"))
         return map_arrow(rows.select("id", digits.alias("digits")), packed, "ids array<long>, digits array<array<string>>")
 
+    parts = vectors.count() // (LARGE_ROWS * PART_BLOCKS) + 1
+
     def scored(batch):
         for ids, digits, query_ids, asked in zip(*(batch[c].to_pylist() for c in ("ids", "digits", "query_ids", "asked"))):
             values = [list(map(int, x)) for x in digits]
@@ -125,8 +127,10 @@ def _large_scores(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([x[n] for x in found], kind) for n, kind in enumerate(
                 (pa.int64(), pa.int64(), pa.string()))], ["query_id", "id", "score"])
 
-    asking = blocks(queries).withColumnsRenamed({"ids": "query_ids", "digits": "asked"})
-    return map_arrow(blocks(vectors).crossJoin(asking), scored, "query_id long, id long, score string")
+    asking = (blocks(queries).withColumnsRenamed({"ids": "query_ids", "digits": "asked"})
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    asked = blocks(vectors).withColumn("part", (F.element_at("ids", 1) % parts + parts).cast("int") % parts)
+    return map_arrow(asked.join(asking, "part"), scored, "query_id long, id long, score string")
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, segments: int = SEGMENTS) -> DataFrame:
@@ -211,6 +215,7 @@ def _nearest_usual(vectors: DataFrame, queries: DataFrame, k: int, segments: int
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five best matches, among all embeddings, of every fiftieth one."""
+    """The five best matches, among all embeddings, of every fiftieth one.  A score beyond 64 bits is only in ``exact_score``."""
     vectors = scaled(read_documents(spark, tables_dir, "embeddings"))
-    return nearest(vectors, vectors.filter("id % 50 = 0"))
+    return nearest(vectors, vectors.filter("id % 50 = 0")).select(
+        "query_id", "rank", "vec_id", F.col("score").try_cast("long").alias("score"), F.col("score").alias("exact_score"))
