@@ -90,9 +90,8 @@ def sale_features(history: DataFrame, cutoff: dt.datetime) -> DataFrame:
     The item's reference price is the median unit price over listings seen
     before ``cutoff``, so nothing after the cutoff leaks into it.
     """
-    spans = listing_spans(history, ["item", "owner", "time_left"],
-                          ["unit_price", "buyout", "quantity", "bid", "time_left"])
-    spans = with_status(spans, history)
+    spans = listing_spans(history, ["time_left"], ["item", "unit_price", "buyout", "quantity", "time_left"])
+    spans = with_status(spans, history).withColumnRenamed("first_item", "item")
     spans = spans.withColumn("price", unit_price("first_unit_price", "first_buyout",
                                                  "first_quantity"))
     before = latest_listings(history.where(F.col("scan_ts") < F.lit(cutoff)),
@@ -151,8 +150,9 @@ def price_forecast(history: DataFrame, decay: float = 0.5) -> DataFrame:
 
     Daily medians (each listing once per day, at its newest sighting) are
     blended with weights ``decay ** age_in_days``, so recent days count most;
-    the forecast is for the day after the item's last observed day.
+    the forecast is for the day after the history's newest, however long ago an item was last seen.
     """
+    newest = history.agg(F.max(utc_day("scan_ts"))).first()[0]
     rows = (history.where(F.col("item").isNotNull())
             .select("realm_id", "item", "auc", "scan_ts", "unit_price", "buyout", "quantity")
             .withColumn("day", utc_day("scan_ts"))
@@ -167,5 +167,5 @@ def price_forecast(history: DataFrame, decay: float = 0.5) -> DataFrame:
             .agg((F.sum(F.col("median") * F.col("w")) / F.sum("w")).alias("forecast_median"),
                  F.count(F.lit(1)).alias("n_days"),
                  F.max_by("median", "day").alias("last_median"))
-            .select("realm_id", "item", F.date_add("last_day", 1).alias("forecast_day"),
+            .select("realm_id", "item", F.date_add(F.lit(newest).cast("date"), 1).alias("forecast_day"),
                     "forecast_median", "n_days", "last_median"))
