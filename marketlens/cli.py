@@ -59,9 +59,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "ingest-pages":
         feeds.ingest_auction_snapshots(spark, args.input, args.output, args.pages_index)
     elif args.command == "append-history":
-        added = feeds.append_pages_to_history(spark, args.history,
-                                              read_snapshot_pages(spark, args.pages_input))
-        print(f"appended {added} rows")
+        pages, broken = read_snapshot_pages(spark, args.pages_input)
+        added = feeds.append_pages_to_history(spark, args.history, pages)
+        print(f"appended {added} rows, left out {broken.count()} lines that are no page")
     elif args.command == "stream-pages":
         from marketlens.streaming.feed import start_snapshot_ingest
         start_snapshot_ingest(spark, args.landing, args.output, args.checkpoint,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.prices import format_price, unit_price
 from marketlens.operators.market import latest_listings
+from marketlens.session import checkpoint_dir
 
 PRICE_COLUMNS = ["item", "buyout", "unit_price", "quantity"]
 #: Groups into which items are dealt where Python works on their prices.
@@ -96,11 +97,25 @@ def price_trend(listings: DataFrame, item: int | None = None, realm: str | None
     rows = listings if item is None else listings.where(F.col("item") == F.lit(item))
     if realm is not None:
         rows = rows.where(F.col("ownerRealm") == F.lit(realm))
-    points = price_points(rows)
-    order = Window.partitionBy("item").orderBy("first_auc", "buyout", "ownerRealm")
-    return points.select(
-        (F.row_number().over(order) - 1).cast("int").alias("seq"),
-        "buyout", "ownerRealm", F.col("n_auc").alias("n_listings"), "first_auc")
+    return numbered(price_points(rows), "item", ["first_auc", "buyout", "ownerRealm"]).select(
+        "seq", "buyout", "ownerRealm", F.col("n_auc").alias("n_listings"), "first_auc")
+
+
+def numbered(rows: DataFrame, key: str, order: list[str], name: str = "seq") -> DataFrame:
+    """Adds each row's place from 0 among those of its key, in ``order``, which must leave no ties.
+
+    Rows are dealt into sorted ranges.  A row's place is its place in its range plus the number of rows of its key
+    in earlier ranges, so that no task holds all rows of a key.
+    """
+    checkpoint_dir(rows.sparkSession)
+    # Saved, so that every step sees the same ranges.
+    ranged = rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ranged.groupBy(key, "_range").agg(F.count(F.lit(1)).alias("_n"))
+              .select(key, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    place = F.row_number().over(Window.partitionBy(key, "_range").orderBy(*order)) - 1
+    return ranged.withColumn("_place", place).join(before, [key, "_range"]).select(
+        *rows.columns, (F.col("_place") + F.col("_before")).cast("int").alias(name))
 
 
 def price_histogram(listings: DataFrame, bin_size: int = 350000) -> DataFrame:

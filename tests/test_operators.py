@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 import itertools
+import random
 
 import pytest
 
@@ -111,6 +112,33 @@ def test_first_pick_and_best_equipment_per_request(spark, market):
     assert {(r.request_id, r.auc) for r in best} == {(1, 102), (2, 104), (3, 110)}
 
 
+@pytest.mark.parametrize("k", [1, 3])
+def test_upgrade_index_loses_no_characters_best(spark, k):
+    rnd = random.Random(k)
+    chars = [(i, str(i % 2), rnd.randrange(1, 9), rnd.randrange(60), slot, rnd.randrange(20)) for i in range(60) for slot in (1, 5)]
+    offers = [(str(rnd.randrange(2)), i, 1, rnd.choice([1, 5]), rnd.randrange(9), rnd.randrange(30), rnd.randrange(60)) for i in range(400)]
+    slots = spark.createDataFrame(chars, "character_id long, realm_id string, level int, money long, inventoryType int, worn_level int")
+    market = spark.createDataFrame(offers, "realm_id string, auc long, item long, inventoryType int, requiredLevel int, "
+                                           "itemLevel int, buyout long")
+    want = []
+    for i in range(60):
+        fits = [(-(item_level - worn) / price, worn - item_level, auc) for c, realm, level, money, slot, worn in chars if c == i
+                for r, auc, _, s, required, item_level, price in offers
+                if r == realm and s == slot and required <= level and 0 < price <= money and item_level > worn]
+        want += [(i, rank, auc) for rank, (_, _, auc) in enumerate(sorted(fits)[:k], 1)]
+    got = characters.cost_effective_upgrades(slots, market, k).select("character_id", "rank", "auc")
+    assert sorted(map(tuple, got.collect())) == want
+    assert characters.upgrade_index(market, k).count() < len(offers) / 2
+
+
+def test_numbering_over_ranges(spark):
+    rnd = random.Random(1)
+    rows = [(int(rnd.random() < 0.1), x) for x in rnd.sample(range(10 ** 6), 500)]
+    got = pricing.numbered(spark.createDataFrame(rows, "item int, x int"), "item", ["x"]).collect()
+    want = [(item, x, n) for item in (0, 1) for n, x in enumerate(sorted(x for i, x in rows if i == item))]
+    assert sorted(map(tuple, got)) == want
+
+
 def test_budget_plan_matches_brute_force(spark):
     chars = spark.createDataFrame([(1, 7, 50, 100), (2, 7, 50, 0), (3, 7, None, 100)],
                                   "character_id long, connected_realm_id long, level int, money long")

@@ -35,7 +35,8 @@ def test_item_catalog_from_json_lines(spark, tmp_dir):
         {"name": "no id"},
     ]
     src = os.path.join(tmp_dir, "docs")
-    write_lines(src, [json.dumps(d, ensure_ascii=False) for d in docs])
+    broken = ['{"id": 7, "name": "cut sh', '{"id": 8,  "itemLevel": "high"}', "no document"]  # made up to be unreadable
+    write_lines(src, [json.dumps(d, ensure_ascii=False) for d in docs] + ["", *broken])
     out = feeds.ingest_item_catalog(spark, src, os.path.join(tmp_dir, "items"),
                                     os.path.join(tmp_dir, "quarantine"))
     got = {r.id: r for r in out.collect()}
@@ -44,7 +45,8 @@ def test_item_catalog_from_json_lines(spark, tmp_dir):
     assert got[1].dps == 4.5
     assert got[5].stat == [] and got[5].dps is None
     assert got[6].stat is None and got[6].requiredLevel is None
-    assert spark.read.json(os.path.join(tmp_dir, "quarantine")).count() == 1
+    kept_apart = spark.read.json(os.path.join(tmp_dir, "quarantine")).select("name", "broken_line").collect()
+    assert sorted(map(tuple, kept_apart), key=str) == sorted([("no id", None), *((None, line) for line in broken)], key=str)
 
 
 def test_snapshot_ingest_partitions_by_realm(spark, tmp_dir):
@@ -61,7 +63,8 @@ def test_snapshot_ingest_partitions_by_realm(spark, tmp_dir):
          "auctions": [{"id": 101, "item": {"id": 1}, "buyout": 90, "quantity": 1}]},
     ]
     src = os.path.join(tmp_dir, "pages")
-    write_lines(src, [json.dumps(p) for p in pages])
+    broken = json.dumps(pages[0])[:150]  # a page cut short for the test
+    write_lines(src, [json.dumps(p) for p in pages] + [broken])
     out = feeds.ingest_auction_snapshots(spark, src, os.path.join(tmp_dir, "listings"),
                                          os.path.join(tmp_dir, "index"))
     rows = sorted(out.collect(), key=lambda r: (r.realm_id or "", r.scan_ts))
@@ -71,6 +74,7 @@ def test_snapshot_ingest_partitions_by_realm(spark, tmp_dir):
     assert os.path.isdir(os.path.join(tmp_dir, "listings", "realm_id=11"))
     index = spark.read.parquet(os.path.join(tmp_dir, "index"))
     assert index.count() == 3 and index.where("realm_id = '12'").count() == 1
+    assert [r.value for r in spark.read.text(os.path.join(tmp_dir, "index-quarantine")).collect()] == [broken]
 
 
 def test_csv_round_trip_and_quarantine(spark, tmp_dir):
@@ -120,6 +124,17 @@ def test_database_round_trip_with_null_keys(spark, tmp_dir):
         assert [tuple(r) for r in cat.collect()] == [(1, "Axe", "[3]", "[2]")]
 
 
+def test_database_ranges_hold_equally_many_rows(spark, tmp_dir):
+    url = f"jdbc:derby:{tmp_dir}/db;create=true"
+    props = jdbc.connection_properties(driver=DERBY)
+    ids = [*range(-40, 960), *range(10 ** 9, 10 ** 9 + 100), 10 ** 15, None]
+    jdbc.write_tables(spark, url, {"SPREAD": spark.createDataFrame([(i,) for i in ids], "id long")}, props)
+    read = jdbc.read_table_in_ranges(spark, url, "SPREAD", "id", 8, props)
+    sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(ids) and len(sizes) <= 8 and max(sizes) <= 2 * len(ids) / 8
+    assert {r.id for r in read.collect()} == set(ids)
+
+
 def test_append_pages_to_history_twice_adds_nothing(spark, tmp_dir):
     from marketlens.operators.market import SCAN_KEY
 
