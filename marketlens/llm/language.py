@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.common import map_arrow, read_documents, slices
 
-#: Characters of a word scored as one run; longer words are several runs.
-RUN = 24
+#: Words up to this many characters are scored together with others of their length, longer ones each alone.
+SHORT = 24
+#: Characters of a long word whose pieces are looked up at once.
+STRETCH = 4096
 #: Probability of a character that no piece covers, the same in every language.
 UNKNOWN = 1e-9
 TEXT_AT_ONCE = 4 << 20
@@ -36,10 +38,11 @@ HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass
 class LanguageModel:
-    """Languages, the sorted hashes of the pieces, and each piece's probability per language."""
+    """Languages, the sorted hashes of the pieces, each piece's probability per language, and the longest piece's length."""
     languages: list[str]
     hashes: np.ndarray
     probabilities: np.ndarray
+    longest: int
 
 
 def vocabulary_file(folder: str | None, name: str) -> str:
@@ -85,6 +88,38 @@ def forward_scores(words: list[str], model: LanguageModel) -> np.ndarray:
     return scores
 
 
+def long_word_score(word: str, model: LanguageModel) -> np.ndarray:
+    """The same for one word of any length.  The sums are brought back to about 1 every few characters, so that they
+    don't vanish, and the logs of what they were divided by are added up."""
+    chars = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    reach, languages = model.longest, len(model.languages)
+    sums, score = np.zeros((reach, languages)), np.zeros(languages)
+    sums[-1] = 1
+    for first in range(0, len(chars), STRETCH):
+        ends = np.arange(first, min(first + STRETCH, len(chars))) + 1
+        # The probability of the piece that ends at each place, by its length, longest first.
+        pieces = np.zeros((len(ends), reach, languages))
+        h, power = np.zeros(len(ends), np.uint64), np.uint64(1)
+        for length in range(1, reach + 1):
+            rows = np.flatnonzero(ends >= length)
+            h[rows] += chars[ends[rows] - length] * power
+            power = np.uint64(int(power) * int(HASH_BASE) & 0xFFFFFFFFFFFFFFFF)
+            place = np.minimum(np.searchsorted(model.hashes, h[rows]), len(model.hashes) - 1)
+            found = model.hashes[place] == h[rows]
+            pieces[rows[found], reach - length] = model.probabilities[place[found]]
+            if length == 1:
+                pieces[rows[~found], reach - 1] = UNKNOWN
+        sums = np.concatenate([sums, np.zeros((len(ends), languages))])
+        for i in range(len(ends)):
+            if i % 16 == 0:
+                largest = sums[i:i + reach].max(axis=0)
+                sums[i:i + reach] /= largest
+                score += np.log(largest)
+            sums[i + reach] = (sums[i:i + reach] * pieces[i]).sum(axis=0)
+        sums = sums[-reach:]
+    return score + np.log(sums[-1])
+
+
 class WordScorer:
     """Scores words and remembers them for the texts that follow."""
 
@@ -102,10 +137,12 @@ class WordScorer:
         if new := list(new):
             self.places.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
             marked = [WORD_START + w for w in new]
-            runs = [w[i:i + RUN] for w in marked for i in range(0, len(w), RUN)]
-            starts = np.cumsum([0, *(-(-len(w) // RUN) for w in marked[:-1])])
-            self.scores = np.concatenate(
-                [self.scores, np.add.reduceat(forward_scores(runs, self.model), starts, axis=0)])
+            short = np.array([len(w) <= SHORT for w in marked])
+            scores = np.empty((len(marked), len(self.model.languages)))
+            scores[short] = forward_scores([w for w in marked if len(w) <= SHORT], self.model)
+            for i in np.flatnonzero(~short):
+                scores[i] = long_word_score(marked[i], self.model)
+            self.scores = np.concatenate([self.scores, scores])
         places = np.fromiter((p for words in cut for p in map(self.places.__getitem__, words)), np.int64)
         starts = np.cumsum([0, *map(len, cut[:-1])])
         return np.add.reduceat(self.scores[places], starts, axis=0)
@@ -152,7 +189,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
         counts[r["piece"], languages.index(r["lang"])] += r["n"]
     hashes = piece_hashes(pieces)
     order = np.argsort(hashes)
-    return LanguageModel(languages, hashes[order], (counts / counts.sum(axis=0))[order])
+    return LanguageModel(languages, hashes[order], (counts / counts.sum(axis=0))[order], max(map(len, pieces)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",

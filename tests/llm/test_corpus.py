@@ -138,6 +138,37 @@ def test_languages_are_learned(spark):
     assert got[98] == got[99] == ("und", 0.0)
 
 
+def test_word_scores_are_sums_over_all_segmentations():
+    pieces = ["a", "b", "ab", "ba", "aba", "bbab", "▁", "▁a", "▁ba", "c" * 16]
+    chances = np.random.default_rng(3).dirichlet(np.ones(len(pieces)), 2).T
+    hashes = language.piece_hashes(pieces)
+    order = np.argsort(hashes)
+    model = language.LanguageModel(["x", "y"], hashes[order], chances[order], 16)
+    known = {piece: list(map(Fraction, row)) for piece, row in zip(pieces, chances)}
+
+    def chance(piece, k):
+        return known[piece][k] if piece in known else Fraction(language.UNKNOWN) if len(piece) == 1 else 0
+
+    def enumerated(word, k):
+        """Every way to cut the word, one by one."""
+        cuts = (word[:n] for n in range(1, len(word) + 1))
+        return sum(chance(piece, k) * enumerated(word[len(piece):], k) for piece in cuts if chance(piece, k)) if word else 1
+
+    def summed(word, k):
+        sums = [Fraction(1)]
+        for end in range(1, len(word) + 1):
+            sums.append(sum(sums[start] * chance(word[start:end], k) for start in range(max(0, end - 16), end)))
+        return sums[-1]
+
+    rnd = random.Random(6)
+    words = ["▁" + "".join(rnd.choices("abcd", [9, 9, 3, 1], k=n)) for n in [*range(1, 12), 22, 23, 24, 40, 41, 199]] + ["▁" + "c" * 60]
+    scorer = language.WordScorer(model)
+    for word, got in zip(words, scorer.total([w[1:] for w in words])):
+        exact = [summed(word, k) for k in (0, 1)]
+        assert len(word) > 12 or exact == [enumerated(word, k) for k in (0, 1)]
+        assert got == pytest.approx([math.log(x.numerator) - math.log(x.denominator) for x in exact], rel=1e-9)
+
+
 def test_mixture_comes_near_its_targets(spark):
     assert mixing.target_sizes({"a": 10, None: 80, "b": 10}) == {"a": 30, "b": 30, None: 40}
     rnd = random.Random(4)
