@@ -3,6 +3,7 @@
 Each stage takes the documents that the one before has kept and returns those it keeps, with
 all their columns; the last returns token ids.  ``run`` applies them in turn and writes each
 stage's result to the shared folder, so that a lost executor costs no more than one stage.
+Ids may repeat or lack: each stage decides on rows, by a key that it gives them.
 """
 
 from __future__ import annotations
@@ -11,31 +12,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import exact_dedup, language, mixing, simhash, tokens
+from marketlens.llm.common import saved
 from marketlens.session import scratch_path
 
 #: Share of the likelihood below which no language is taken to be recognised.
 LEAST_SCORE = 0.3
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected ones."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Saved, so that a row's key stays the same."""
+    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose row key is not among the rejected ones."""
+    return keyed.join(rejected.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").drop("row_key")
 
 
 def recognise_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised."""
-    found = language.identify_languages(docs, language.learn_languages(docs))
-    return _without(docs, found.filter((F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LEAST_SCORE)))
+    """Drop documents in which no language can be recognised.  If none is labelled, those without a letter."""
+    model = language.learn_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike("\\p{L}"))
+    keyed = _with_row_key(docs)
+    found = language.identify_languages(keyed, model, id_col="row_key")
+    return _without(keyed, found.filter((F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LEAST_SCORE)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _without(docs, exact_dedup.duplicate_groups(docs).filter("not kept"))
+    keyed = _with_row_key(docs)
+    return _without(keyed, exact_dedup.duplicate_groups(keyed, id_col="row_key", hash_every_text=True).filter("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near copies."""
-    return _without(docs, simhash.near_duplicate_classes(docs).filter("doc_id != component_id"))
+    keyed = _with_row_key(docs)
+    return _without(keyed, simhash.near_duplicate_classes(keyed, id_col="row_key").filter("doc_id != component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
