@@ -34,6 +34,28 @@ def exact_median(df: DataFrame, keys: list[str], value: str, alias: str = "media
     return counts.groupBy(*keys).agg(F.percentile(F.col(value), F.lit(0.5), F.col("_n")).alias(alias))
 
 
+def median_by_ranges(df: DataFrame, key: str, value: str, alias: str = "median") -> DataFrame:
+    """``exact_median`` for keys of which one may have very many different values.
+
+    Values are counted in ranges half a percent wide.  The counts tell which range, or two, holds the
+    middle, and only the values there are put in order.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_range", F.when(F.col(value) > 0, F.floor(F.log(value) * 200)).otherwise(-(1 << 30)))
+    ranges = counts.groupBy(key, "_range").agg(F.sum("_n").alias("_in_range"))
+    upto = F.sum("_in_range").over(Window.partitionBy(key).orderBy("_range"))
+    total = F.sum("_in_range").over(Window.partitionBy(key))
+    middle = (ranges.select(key, "_range", (upto - F.col("_in_range")).alias("_before"), upto.alias("_upto"),
+                            F.floor((total + 1) / 2).alias("_low"), (F.floor(total / 2) + 1).alias("_high"))
+              .where((F.col("_before") < F.col("_high")) & (F.col("_upto") >= F.col("_low"))).drop("_upto"))
+    place = F.col("_before") + F.sum("_n").over(Window.partitionBy(key, "_range").orderBy(value))
+    placed = counts.join(middle, [key, "_range"]).withColumn("_place", place)
+    # The value at a place is the least one that reaches it.
+    return placed.groupBy(key).agg(
+        (F.min(F.when(F.col("_place") >= F.col("_low"), F.col(value))) * 0.5
+         + F.min(F.when(F.col("_place") >= F.col("_high"), F.col(value))) * 0.5).alias(alias))
+
+
 def priced(df: DataFrame, name: str = "price") -> DataFrame:
     """Adds the unit price of each row as ``name`` (double)."""
     return df.withColumn(name, unit_price())
@@ -45,7 +67,7 @@ def item_median_prices(history: DataFrame) -> DataFrame:
     Each listing counts once, priced at its newest sighting.
     """
     listings = priced(latest_listings(history, PRICE_COLUMNS))
-    return exact_median(listings.where(F.col("item").isNotNull()), ["item"], "price", "hist_median")
+    return median_by_ranges(listings.where(F.col("item").isNotNull()), "item", "price", "hist_median")
 
 
 def avg_buyout_by_item(listings: DataFrame) -> DataFrame:

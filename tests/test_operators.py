@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 import itertools
 import random
+import statistics
 
 import pytest
 
@@ -131,6 +132,15 @@ def test_upgrade_index_loses_no_characters_best(spark, k):
     assert characters.upgrade_index(market, k).count() < len(offers) / 2
 
 
+def test_median_by_ranges_is_the_exact_median(spark):
+    rnd = random.Random(2)
+    prices = {i: [rnd.choice([0.0, -1.0, 1.0, 3.0, rnd.uniform(1, 9), rnd.uniform(1, 10 ** i)]) for _ in range(n)]
+              for i, n in enumerate([1, 2, 3, 8, 51, 200])}
+    rows = spark.createDataFrame([(i, x) for i, xs in prices.items() for x in xs] + [(1, None), (9, None)], "item long, price double")
+    got = {r.item: r.median for r in pricing.median_by_ranges(rows, "item", "price").collect()}
+    assert got == pytest.approx({i: statistics.median(xs) for i, xs in prices.items()}, rel=1e-15)
+
+
 def test_numbering_over_ranges(spark):
     rnd = random.Random(1)
     rows = [(int(rnd.random() < 0.1), x) for x in rnd.sample(range(10 ** 6), 500)]
