@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.prices import format_price, unit_price
 from marketlens.operators.market import latest_listings
-from marketlens.session import checkpoint_dir
 
 PRICE_COLUMNS = ["item", "buyout", "unit_price", "quantity"]
 #: Groups into which items are dealt where Python works on their prices.
@@ -123,15 +122,14 @@ def price_trend(listings: DataFrame, item: int | None = None, realm: str | None
         "seq", "buyout", "ownerRealm", F.col("n_auc").alias("n_listings"), "first_auc")
 
 
-def numbered(rows: DataFrame, key: str, order: list[str], name: str = "seq") -> DataFrame:
-    """Adds each row's place from 0 among those of its key, in ``order``, which must leave no ties.
+def numbered(rows: DataFrame, key: str, order: list[str], name: str = "seq", range_bits: int = 16) -> DataFrame:
+    """Adds each row's place from 0 among those of its key, in ``order``, which must leave no ties and begin with a whole number.
 
-    Rows are dealt into sorted ranges.  A row's place is its place in its range plus the number of rows of its key
-    in earlier ranges, so that no task holds all rows of a key.
+    That number is cut into ranges of ``2 ** range_bits``.  A row's place is its place in its range plus the number of
+    rows of its key in earlier ranges, so that no task holds all rows of a key.
     """
-    checkpoint_dir(rows.sparkSession)
-    # Saved, so that every step sees the same ranges.
-    ranged = rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before_all = F.lit(-(1 << 62))  # null sorts first
+    ranged = rows.withColumn("_range", F.coalesce(F.shiftright(F.col(order[0]).cast("long"), range_bits), before_all))
     earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     before = (ranged.groupBy(key, "_range").agg(F.count(F.lit(1)).alias("_n"))
               .select(key, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
