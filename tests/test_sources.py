@@ -47,6 +47,8 @@ def test_item_catalog_from_json_lines(spark, tmp_dir):
     assert got[6].stat is None and got[6].requiredLevel is None
     kept_apart = spark.read.json(os.path.join(tmp_dir, "quarantine")).select("name", "broken_line").collect()
     assert sorted(map(tuple, kept_apart), key=str) == sorted([("no id", None), *((None, line) for line in broken)], key=str)
+    lines = feeds.load_damaged_feed(spark, src, os.path.join(tmp_dir, "again"), os.path.join(tmp_dir, "set-aside")).collect()
+    assert sorted(r.line for r in lines) == sorted(broken) and all(src in r.source_file for r in lines)
 
 
 def test_snapshot_ingest_partitions_by_realm(spark, tmp_dir):
