@@ -5,7 +5,9 @@ that another page already has is not stored again: its record revisits the first
 index holds one line per record, sorted by its address with the host reversed
 (``com,example,www)/path``), in compressed blocks of many lines.  A sparse directory of the blocks'
 first and last keys stays so small that every task can hold it: a look-up searches it by
-bisection, opens only the blocks it needs, and then cuts records out of the archives by their byte ranges.
+bisection, opens only the index files that hold the blocks it needs, and then only the archives that
+hold their records, from which it cuts the records by their byte ranges.  Spark's readers, which reach
+every store, hand over whole files, so archives are kept to a few megabytes.
 """
 
 from __future__ import annotations
@@ -30,8 +32,11 @@ FILE_BYTES = 4 << 20
 BLOCK_LINES, MOST_BLOCKS = 3000, 50_000
 #: Characters of a key that the directory compares.
 KEY_CHARS = 200
+#: Archives that a look-up opens by name.  One that needs more is served from the whole folder.
+NAMED_FILES = 10_000
 CAPTURE = ("key string, page_id long, record_type string, payload_digest string, payload_bytes long, "
            "refers_to long, path string, offset long, length long")
+BLOCK = "first_key string, last_key string, block string, lines binary"
 
 
 def quoted_address(url: str | None) -> str:
@@ -139,7 +144,7 @@ def parse_record(record: bytes) -> dict:
             "refers_to": page_id("WARC-Refers-To")}
 
 
-def _archive_files(spark: SparkSession, folder: str) -> DataFrame:
+def _archive_files(spark: SparkSession, folder: str | list[str]) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(folder).select("path", "content")
 
 
@@ -154,7 +159,8 @@ def _layout(*leave_out: str) -> tuple[str, pa.Schema]:
 
 
 def build_index(spark: SparkSession, archives: str, index: str) -> None:
-    """Read all records under ``archives`` and write their sorted, compressed index to ``index``."""
+    """Read all records under ``archives`` and write their sorted, compressed index to ``index``:
+    the blocks of lines to ``blocks`` and where each block lies to ``directory``."""
     layout, fields = _layout()
 
     def captures(batch):
@@ -182,18 +188,20 @@ def build_index(spark: SparkSession, archives: str, index: str) -> None:
             "lines": [zlib.compress("\n".join(json.dumps(r) for r in rows).encode())]})
 
     (found.repartitionByRange(F.col("key"), F.col("page_id")).sortWithinPartitions("key", "page_id")
-     .mapInArrow(blocks, "first_key string, last_key string, block string, lines binary").write.parquet(index))
+     .mapInArrow(blocks, BLOCK).write.parquet(f"{index}/blocks"))
+    (spark.read.schema(BLOCK).parquet(f"{index}/blocks").select("first_key", "last_key", "block", F.col("_metadata.file_path").alias("file"))
+     .coalesce(1).write.parquet(f"{index}/directory"))
 
 
 def find_captures(spark: SparkSession, index: str, addresses: DataFrame, url_col: str = "url") -> DataFrame:
     """Every capture of the addresses in ``addresses``, each once, as the index describes it.
 
-    The directory, at most ``MOST_BLOCKS`` entries and one per file, goes to every task.  A null address
-    finds the pages without one.
+    The directory, at most ``MOST_BLOCKS`` entries and one per file, goes to every task.  Index files
+    without a wanted block are not opened.  A null address finds the pages without one.
     """
-    blocks = spark.read.parquet(index)
-    entries = sorted(blocks.select("first_key", "last_key", "block").collect())
-    directory = spark.sparkContext.broadcast(tuple(map(list, zip(*entries))) or ([], [], []))
+    entries = sorted(spark.read.schema("first_key string, last_key string, block string, file string")
+                     .parquet(f"{index}/directory").collect())
+    directory = spark.sparkContext.broadcast(tuple(map(list, zip(*(e[:3] for e in entries)))) or ([], [], []))
 
     def places(batch):
         first_keys, last_keys, names = directory.value
@@ -213,15 +221,22 @@ def find_captures(spark: SparkSession, index: str, addresses: DataFrame, url_col
             keys = [r["key"] for r in rows]
             yield _table([r for key in wanted for r in rows[bisect_left(keys, key):bisect_right(keys, key)]], fields)
 
-    wanted = map_arrow(addresses.select(F.col(url_col).alias("url")), places, "wanted string, place string").groupBy(
-        "place").agg(F.collect_set("wanted").alias("wanted"))
+    wanted = saved(map_arrow(addresses.select(F.col(url_col).alias("url")), places, "wanted string, place string").groupBy(
+        "place").agg(F.collect_set("wanted").alias("wanted")))
+    names = {r["place"] for r in wanted.select("place").collect()}  # no more than the directory has
+    files = sorted({e["file"] for e in entries if e["block"] in names})
+    if not files:
+        return spark.createDataFrame([], layout)
+    # The range reaches the scan, which then skips the other blocks of these files.
+    blocks = spark.read.schema(BLOCK).parquet(*files).where(F.col("block").between(min(names), max(names)))
     return map_arrow(blocks.join(wanted, blocks.block == wanted.place).select("lines", "wanted"), opened, layout)
 
 
 def read_records(spark: SparkSession, archives: str, captures: DataFrame) -> DataFrame:
     """Cut the captured records out of their archives and return what they say, with their ``payload``
-    (null for revisits, whose payload is that of ``refers_to``)."""
-    ranges = captures.groupBy(F.col("path").alias("file")).agg(F.collect_list(F.struct("offset", "length")).alias("ranges"))
+    (null for revisits, whose payload is that of ``refers_to``).  Archives without a wanted record are not opened."""
+    ranges = saved(captures.groupBy(F.col("path").alias("file")).agg(F.collect_list(F.struct("offset", "length")).alias("ranges")))
+    named = [r["file"] for r in ranges.select("file").limit(NAMED_FILES + 1).collect()]
     layout, fields = _layout("path", "offset", "length")
 
     def cut(batch):
@@ -233,7 +248,7 @@ def read_records(spark: SparkSession, archives: str, captures: DataFrame) -> Dat
                         for r, kind in zip(records, rows["record_type"].to_pylist())]
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(payloads, pa.binary())], [*rows.schema.names, "payload"])
 
-    files = _archive_files(spark, archives)
+    files = _archive_files(spark, named if 0 < len(named) <= NAMED_FILES else archives)
     return map_arrow(files.join(ranges, files.path == ranges.file).select("content", "ranges"), cut, layout + ", payload binary")
 
 

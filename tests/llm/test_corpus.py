@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -208,6 +209,46 @@ def test_archived_pages_are_found_and_read_back(spark, tmp_dir):
     assert sorted(r["page_id"] for r in archive.read_records(spark, f"{tmp_dir}/warc", found).collect()) == [i for i, _, _ in pages]
 
 
+def test_a_look_up_opens_only_the_files_it_needs(spark, tmp_dir, monkeypatch):
+    pages = spark.createDataFrame([(i, f"http://h{i % 40:02}.org/{i}", f"page {i % 150}" if i % 5 else None) for i in range(400)],
+                                  "page_id long, url string, html string").withColumn("path", F.lit("x")).repartition(6, "page_id")
+    monkeypatch.setattr(archive, "BLOCK_LINES", 20)
+    archive.write_archives(pages, f"{tmp_dir}/warc", least_bytes=1)
+    archive.build_index(spark, f"{tmp_dir}/warc", f"{tmp_dir}/index")
+    directory = spark.read.parquet(f"{tmp_dir}/index/directory").collect()
+    assert len(directory) >= 20
+    found = archive.find_captures(spark, f"{tmp_dir}/index", pages)
+    first = {}
+    for r in sorted(pages.collect()):
+        first.setdefault(r.html, r.page_id)
+    want = {(r.page_id, *(("revisit", first[r.html]) if r.html and first[r.html] != r.page_id else ("response", None))) for r in pages.collect()}
+    for most in (10_000, 1):  # opened by name, and from the whole folder
+        monkeypatch.setattr(archive, "NAMED_FILES", most)
+        records = archive.read_records(spark, f"{tmp_dir}/warc", found)
+        assert sorted(map(tuple, records.select("page_id", "record_type", "refers_to").collect())) == sorted(want)
+
+    monkeypatch.setattr(archive, "NAMED_FILES", 10_000)
+    (capture,) = found.filter("page_id = 207").collect()
+    (entry,) = [e for e in directory if e.first_key <= capture.key <= e.last_key]
+    for path in [*Path(tmp_dir, "warc").glob("*.txt"), *Path(tmp_dir, "index", "blocks").glob("*.parquet")]:
+        if path.name not in (Path(capture.path).name, Path(entry.file).name):
+            path.write_bytes(b"made unreadable for the test")
+            path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+    one = archive.find_captures(spark, f"{tmp_dir}/index", pages.filter("page_id = 207"))
+    assert [r.payload for r in archive.read_records(spark, f"{tmp_dir}/warc", one).collect()] == [None]
+    assert one.collect() == [capture] and capture.refers_to == 57
+    nothing = archive.find_captures(spark, f"{tmp_dir}/index", pages.filter("page_id < 0"))
+    assert archive.read_records(spark, f"{tmp_dir}/warc", nothing).count() == 0
+
+
+def test_an_empty_archive_has_no_captures(spark, tmp_dir):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    archive.write_archives(pages, f"{tmp_dir}/warc")
+    archive.build_index(spark, f"{tmp_dir}/warc", f"{tmp_dir}/index")
+    captures = archive.find_captures(spark, f"{tmp_dir}/index", pages)
+    assert archive.read_records(spark, f"{tmp_dir}/warc", captures).count() == 0
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rnd = np.random.default_rng(3)
     rows = [(i, rnd.normal(size=8).tolist()) for i in range(120)] + [(i, [0.5] * 8) for i in range(120, 150)]
