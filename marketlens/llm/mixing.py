@@ -125,9 +125,10 @@ def draw_mixture(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repe
     cuts = spark.createDataFrame([(i, *blocks.get(i, (0, 0))) for i in range(len(names))],
                                  "cut_number int, cut_block long, part_left long")
     ranked = ranked.join(cuts, ranked.number == cuts.cut_number)
-    partial = (ranked.filter("block = cut_block").select("number", "doc_id", "size", "rank", "part_left")
+    partial = (ranked.filter("block = cut_block AND size > 0").select("number", "doc_id", "size", "rank", "part_left")
                .groupBy("number").applyInPandas(_fill_block, "doc_id long").withColumnRenamed("doc_id", "fits"))
-    reads = F.col("passes") + F.when(F.col("block") < F.col("cut_block"), 1).when(F.col("fitting"), 1).otherwise(0)
+    in_part = (F.col("size") > 0) & ((F.col("block") < F.col("cut_block")) | F.col("fitting"))
+    reads = F.col("passes") + F.when(in_part, 1).otherwise(0)
     taken = (ranked.join(partial.withColumn("fitting", F.lit(True)), F.equal_null("doc_id", "fits"), "left")
              .withColumn("reads", reads).filter("reads > 0")
              .select("doc_id", "number", F.explode(F.sequence(F.lit(0), F.col("reads") - 1)).alias("pass"), "blocks", "block")
