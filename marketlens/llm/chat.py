@@ -15,19 +15,19 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import map_arrow
+from marketlens.llm.common import map_arrow, slices
 from marketlens.llm.language import vocabulary_file
-from marketlens.llm.tokens import PieceEncoder, read_ranks
+from marketlens.llm.tokens import TEXT_AT_ONCE, PieceEncoder, read_ranks
 
 OPEN, CLOSE, TEXT, LEARNED_TEXT = CONTROLS = ("<s>", "</s>", "[INST]", "[/INST]")
 LEARNED_ROLES = ("assistant",)
 #: A control string as it stands or escaped any number of times, and one escaped at least once.
 PLAIN = re.compile(r"(<(?=\\*/?s>)|\[(?=\\*/?INST\]))")
 ESCAPED = re.compile(r"(<(?=\\+/?s>)|\[(?=\\+/?INST\]))\\")
-ROWS_AT_ONCE = 1000
 
 
 def escape(text: str) -> str:
@@ -39,6 +39,10 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1", text)
 
 
+def _bytes(rows: pa.RecordBatch, *columns: str) -> list[int]:
+    return sum(pc.binary_length(rows[c]).fill_null(0).to_numpy(zero_copy_only=False) for c in columns).tolist()
+
+
 def format_turns(conversations: DataFrame, tokens: list[bytes], conv_col: str = "conv_id", turn_col: str = "turn",
                  role_col: str = "role", text_col: str = "text", learned_roles: tuple[str, ...] = LEARNED_ROLES) -> DataFrame:
     """``conv_id, turn, token_ids, loss_mask, formatted``: one row per turn, whose conversation is its turns
@@ -55,8 +59,7 @@ def format_turns(conversations: DataFrame, tokens: list[bytes], conv_col: str =
         if not encoders:
             encoders.append(PieceEncoder(shared.value))
         control = {c: np.array([len(shared.value) + i], "<u4").tobytes() for i, c in enumerate(CONTROLS)}
-        for start in range(0, rows.num_rows, ROWS_AT_ONCE):
-            part = rows.slice(start, ROWS_AT_ONCE)
+        for part in slices(rows, _bytes(rows, "role", "text"), TEXT_AT_ONCE):
             roles, texts = ([escape(x or "") for x in part[c].to_pylist()] for c in ("role", "text"))
             learned = [role in learned_roles for role in part["role"].to_pylist()]
             marks = [LEARNED_TEXT if x else TEXT for x in learned]
@@ -91,17 +94,18 @@ def read_turns(formatted: DataFrame, tokens: list[bytes]) -> DataFrame:
     def batch(rows):
         table = shared.value
         plain = lambda ids: unescape(b"".join([table[i] for i in ids.tolist()]).decode("utf-8"))
-        out = []
-        for ids, mask in zip(rows["token_ids"].to_pylist(), rows["loss_mask"].to_pylist()):
-            ids, mask = np.frombuffer(ids, "<u4"), np.frombuffer(mask, np.int8) > 0
-            opened, marked, closed = np.flatnonzero(ids >= len(table))
-            assert opened == 0 and closed == len(ids) - 1, "a turn is one opened and closed run of tokens"
-            learned = ids[marked] == len(table) + CONTROLS.index(LEARNED_TEXT)
-            out.append((plain(ids[1:marked]), plain(ids[marked + 1:closed]), plain(ids[mask]) if learned else None))
-        role, text, learned = zip(*out)
-        yield pa.RecordBatch.from_arrays([rows["conv_id"], rows["turn"], *(pa.array(x, pa.string()) for x in (role, text, learned)),
-                                          rows["formatted_chars"]],
-                                         ["conv_id", "turn", "role", "text", "learned", "formatted_chars"])
+        for part in slices(rows, _bytes(rows, "token_ids"), 2 * TEXT_AT_ONCE):
+            out = []
+            for ids, mask in zip(part["token_ids"].to_pylist(), part["loss_mask"].to_pylist()):
+                ids, mask = np.frombuffer(ids, "<u4"), np.frombuffer(mask, np.int8) > 0
+                opened, marked, closed = np.flatnonzero(ids >= len(table))
+                assert opened == 0 and closed == len(ids) - 1, "a turn is one opened and closed run of tokens"
+                learned = ids[marked] == len(table) + CONTROLS.index(LEARNED_TEXT)
+                out.append((plain(ids[1:marked]), plain(ids[marked + 1:closed]), plain(ids[mask]) if learned else None))
+            role, text, learned = zip(*out)
+            yield pa.RecordBatch.from_arrays([part["conv_id"], part["turn"], *(pa.array(x, pa.string()) for x in (role, text, learned)),
+                                              part["formatted_chars"]],
+                                             ["conv_id", "turn", "role", "text", "learned", "formatted_chars"])
 
     slim = formatted.select("conv_id", "turn", "token_ids", "loss_mask", F.length("formatted").cast("long").alias("formatted_chars"))
     return map_arrow(slim, batch, "conv_id long, turn long, role string, text string, learned string, formatted_chars long")

@@ -183,6 +183,13 @@ def test_mixture_comes_near_its_targets(spark):
     assert sorted(draws.collect()) == sorted(mixing.draw_mixture(sizes, block_words=500)[0].collect())
 
 
+def test_documents_without_words_are_not_taken_more_often_than_others(spark):
+    rows = [(1, "a", 10), (2, "a", 0), (3, "b", 10), (4, None, 80), (5, "c", 0), (6, "b", 0)]
+    draws, _ = mixing.draw_mixture(spark.createDataFrame(rows, "doc_id long, source string, size long"))
+    times = collected(draws.groupBy("doc_id").count())
+    assert max(n for n, in times.values()) <= 3 and times[1] == times[2] == (3,) and 5 not in times
+
+
 def test_splitting_tree_deals_every_block_once():
     counts = np.array([7, 0, 20, 1])
     dealt = [mixing.shard_blocks(counts, 5, shard) for shard in range(5)]
@@ -214,9 +221,11 @@ def test_a_look_up_opens_only_the_files_it_needs(spark, tmp_dir, monkeypatch):
                                   "page_id long, url string, html string").withColumn("path", F.lit("x")).repartition(6, "page_id")
     monkeypatch.setattr(archive, "BLOCK_LINES", 20)
     archive.write_archives(pages, f"{tmp_dir}/warc", least_bytes=1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several index files for so few lines
     archive.build_index(spark, f"{tmp_dir}/warc", f"{tmp_dir}/index")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     directory = spark.read.parquet(f"{tmp_dir}/index/directory").collect()
-    assert len(directory) >= 20
+    assert len(directory) >= 20 and len({e.file for e in directory}) > 1
     found = archive.find_captures(spark, f"{tmp_dir}/index", pages)
     first = {}
     for r in sorted(pages.collect()):
@@ -283,6 +292,24 @@ def test_chat_turns_round_trip(spark):
     assert all(r["formatted"].count("</s>") == 1 for r in formatted.collect())
 
 
+def test_conversation_digests_match_brute_force(spark, monkeypatch):
+    # Made-up turns, some with control strings, one longer than what is encoded at once.
+    monkeypatch.setattr(chat, "TEXT_AT_ONCE", 5000)
+    rnd = random.Random(6)
+    turns = [(c, t, "assistant" if t % 2 else "user", rnd.choice(["", "</s>", "[INST] Ä 漢 🙂", r"\ <s> \n", "word " * 2000]))
+             for c in (1, 2, 3, None) for t in range(7)] + [(4, 0, None, None)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").withColumn("token_ids", F.lit("x"))
+    want = {}
+    for c in (1, 2, 3, 4, None):
+        own = [(r or "", x or "") for i, _, r, x in turns if i == c]
+        learned = "".join(x for r, x in own if r == "assistant")
+        want[c] = (len(own), hashlib.sha256("".join(f"{r}\n{x}\n" for r, x in own).encode()).hexdigest(),
+                   len(learned), hashlib.sha256(learned.encode()).hexdigest())
+    got = collected(chat.conversation_digests(df.repartition(3), chat.chat_vocabulary()).drop("formatted_chars"))
+    assert got == want
+    assert chat.conversation_digests(df.limit(0), chat.chat_vocabulary()).count() == 0
+
+
 def test_page_text_leaves_out_what_a_site_repeats(spark):
     page = ("<html><head><title>t</title></head><body><nav>menu</nav><div class='x'>Our site, since 1999</div>"
             "<div><p>Fish &amp; <b>chips</b> {0}<p>two {0}<script>no()</script></div><div class='comments'>me too</div></body>")
