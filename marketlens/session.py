@@ -47,7 +47,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Only when neither is set does it make a private folder and register it,
-    which is what a single-machine run needs.
+    which is what a single-machine run needs.  On a cluster, whose executors
+    would each write to a disk of their own, that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -56,6 +57,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="marketlens-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
