@@ -37,3 +37,10 @@ def test_searchable_market_spreads_with_the_history_and_ignores_repeats(spark, r
     versions = search.market_versions(rows.union(rows), items)
     assert len(re.findall(r"partitioning\(item#\d+L, 20\), REPARTITION_BY_NUM", plan(versions))) == 1
     assert sorted(map(str, versions.collect())) == sorted(map(str, search.market_versions(rows, items).collect()))
+
+
+def test_best_plan_takes_one_option_a_slot_within_the_money():
+    options = [{"inventoryType": slot, "gain": gain, "buyout": cost, "auc": auc}
+               for slot, gain, cost, auc in [(1, 5, 60, 1), (1, 3, 20, 2), (2, 4, 50, 3), (3, 1, 30, 4)]]
+    assert characters.best_plan(100, options) == (8, 100, [2, 3, 4])
+    assert characters.best_plan(10, options) == (0, 0, [])
