@@ -54,17 +54,19 @@ def read_current(spark: SparkSession, table_dir: str, schema: StructType) -> Dat
 
 
 def replace_rows(rows: DataFrame, table_dir: str, *partition_cols: str,
-                 replaced: Callable[[str], bool] = lambda file: True) -> None:
+                 replaced: Callable[[str], bool] = lambda file: True, gathered: bool = False) -> None:
     """Make a new version in which ``rows`` stand in for the files that ``replaced`` names (all by default).
 
     One job at a time may change a table.  ``rows`` may be computed from the files they replace.  Each
-    partition is gathered into few files; Spark splits one too large for a task.
+    partition is gathered into few files; Spark splits one too large for a task.  ``gathered`` says that
+    the rows of a partition lie in few tasks already, so that they are not moved again.
     """
     spark = rows.sparkSession
     number = max(_versions(spark, table_dir, finished=False), default=0) + 1
     kept = [f for f in current_files(spark, table_dir) if not replaced(f)]
     data = f"{table_dir}/data/change={uuid.uuid4().hex}"
-    rows.hint("rebalance", *map(F.col, partition_cols)).write.partitionBy(*partition_cols).parquet(data)
+    laid_out = rows if gathered else rows.hint("rebalance", *map(F.col, partition_cols))
+    laid_out.write.partitionBy(*partition_cols).parquet(data)
     written = spark.read.schema(rows.schema).parquet(data).inputFiles()
     files = kept + [unquote(f) for f in written]
     (spark.createDataFrame([(f,) for f in files], "value string").coalesce(1)

@@ -44,3 +44,8 @@ def test_best_plan_takes_one_option_a_slot_within_the_money():
                for slot, gain, cost, auc in [(1, 5, 60, 1), (1, 3, 20, 2), (2, 4, 50, 3), (3, 1, 30, 4)]]
     assert characters.best_plan(100, options) == (8, 100, [2, 3, 4])
     assert characters.best_plan(10, options) == (0, 0, [])
+
+
+def test_stored_history_holds_repeats_once(spark, rows, tmp_dir):
+    feeds.store_history(rows.union(rows), tmp_dir)
+    assert read_current(spark, f"{tmp_dir}/history", schemas.HISTORY).count() == 100
