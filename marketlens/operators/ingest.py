@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.market import SCAN_KEY
+from marketlens.operators.market import SCAN_KEY, task_count
 from marketlens.operators.snapshots import explode_pages, exploded_listings, page_keys
 from marketlens.schemas import HISTORY_COLUMNS
 
@@ -46,7 +46,8 @@ def merge_history(history: DataFrame, pages: DataFrame) -> DataFrame:
     its own output with the same pages returns the same table.  History rows
     and page rows are ranked in one aggregate per ``(realm_id, scan_ts, auc)``
     -- history first, then the earliest fetched page, least file name and
-    position -- so the history is shuffled once.  Copies of a row (a page or
+    position -- so the history is shuffled once, into ranges of that key, which keep
+    each realm's rows together for writing.  Copies of a row (a page or
     a scan landed twice) tie with identical content.
     """
     rest = [c for c in HISTORY_COLUMNS if c not in SCAN_KEY]
@@ -59,7 +60,8 @@ def merge_history(history: DataFrame, pages: DataFrame) -> DataFrame:
            .withColumn("landed_at", F.col("fetched_at"))
            .select(*HISTORY_COLUMNS, F.struct(
                F.lit(1).alias("source"), "fetched_at", "file_name", "pos").alias("_rank")))
-    picked = (old.unionByName(new).groupBy(*SCAN_KEY)
+    both = old.unionByName(new)
+    picked = (both.repartitionByRange(*task_count(both), *SCAN_KEY).groupBy(*SCAN_KEY)
               .agg(F.min_by(F.struct(*rest), "_rank").alias("_r")))
     return picked.select(*SCAN_KEY, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(
         *HISTORY_COLUMNS)

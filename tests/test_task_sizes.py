@@ -49,3 +49,9 @@ def test_best_plan_takes_one_option_a_slot_within_the_money():
 def test_stored_history_holds_repeats_once(spark, rows, tmp_dir):
     feeds.store_history(rows.union(rows), tmp_dir)
     assert read_current(spark, f"{tmp_dir}/history", schemas.HISTORY).count() == 100
+
+
+def test_merged_history_is_dealt_once(spark, rows):
+    merged = merge_history(rows.union(rows), spark.createDataFrame([], schemas.SNAPSHOT_PAGE))
+    assert plan(merged).count("Exchange") == plan(merged).count("rangepartitioning") == 1
+    assert merged.count() == 100
