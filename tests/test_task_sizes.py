@@ -55,3 +55,13 @@ def test_merged_history_is_dealt_once(spark, rows):
     merged = merge_history(rows.union(rows), spark.createDataFrame([], schemas.SNAPSHOT_PAGE))
     assert plan(merged).count("Exchange") == plan(merged).count("rangepartitioning") == 1
     assert merged.count() == 100
+
+
+def test_only_the_best_offers_of_a_slot_are_ranked(spark):
+    slots = spark.createDataFrame([(7, "1", 2, 10, 60, 1000)], "character_id long, realm_id string, inventoryType int, "
+                                  "worn_level int, level int, money long")
+    offers = spark.createDataFrame([("1", 2, 1, 10 + i, 10 * i * i, i, i) for i in range(1, 9)],
+                                   "realm_id string, inventoryType int, requiredLevel int, itemLevel int, buyout long, auc long, item long")
+    best = characters.cost_effective_upgrades(slots, offers, k=2)
+    assert "inline(slice(" in plan(best)
+    assert [(r["rank"], r.auc, r.gain, r.value) for r in best.orderBy("rank").collect()] == [(1, 1, 1, 0.1), (2, 2, 2, 0.05)]
