@@ -65,3 +65,9 @@ def test_only_the_best_offers_of_a_slot_are_ranked(spark):
     best = characters.cost_effective_upgrades(slots, offers, k=2)
     assert "inline(slice(" in plan(best)
     assert [(r["rank"], r.auc, r.gain, r.value) for r in best.orderBy("rank").collect()] == [(1, 1, 1, 0.1), (2, 2, 2, 0.05)]
+
+
+def test_bid_changes_spread_with_the_history(rows):
+    changes = history.bid_changes(rows)
+    assert dealt_by(changes) == {"realm_id, auc"}
+    assert {(r.auc, r.old_bid, r.new_bid) for r in changes.collect()} == {(a, 10, 11) for a in range(50)}
