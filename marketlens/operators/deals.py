@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.prices import unit_price
 from marketlens.operators.history import listing_spans, with_status
-from marketlens.operators.market import newest_scans
+from marketlens.operators.market import newest_scans, task_count
 
 SLOT = ["realm_id", "inventoryType"]
 SELLER = ["owner", "ownerRealm"]
@@ -54,12 +54,17 @@ def chance_of_better_deal(history: DataFrame, current: DataFrame, wait_seconds:
     priced = current.withColumn("price", unit_price()).dropna(subset=["item", "price"])
 
     new = (listing_spans(history, ["item"], ["item", "unit_price", "buyout", "quantity"])
-           .withColumn("price", unit_price("first_unit_price", "first_buyout", "first_quantity"))
-           .groupBy("realm_id", F.col("first_item").alias("item"), F.col("first_seen").alias("scan_ts"))
-           .agg(F.min("price").alias("price")).dropna(subset=["item", "price"]))
+           .select("realm_id", F.col("first_item").alias("item"), F.col("first_seen").alias("scan_ts"),
+                   unit_price("first_unit_price", "first_buyout", "first_quantity").alias("price"))
+           .dropna(subset=["item", "price"]).repartition(*task_count(history), "realm_id", "item")
+           .groupBy("realm_id", "item", "scan_ts").agg(F.min("price").alias("price")))
     # The starts within reach of a scan are few; listed per scan, they meet its new listings by equality.
-    within = (seen.join(starts, "realm_id").where((F.col("start") < F.col("scan_ts")) & (F.col("scan_ts") <= F.col("start") + reach)))
-    lowest = new.join(within, ["realm_id", "scan_ts"]).groupBy("realm_id", "item", "start").agg(F.min("price").alias("price"))
+    within = (seen.join(starts, "realm_id").where((F.col("start") < F.col("scan_ts")) & (F.col("scan_ts") <= F.col("start") + reach))
+              .groupBy("realm_id", "scan_ts").agg(F.collect_list("start").alias("starts")))
+    # One row per realm and scan: broadcast, it leaves an item's prices together.
+    lowest = (new.join(F.broadcast(within), ["realm_id", "scan_ts"])
+              .select("realm_id", "item", "price", F.explode("starts").alias("start"))
+              .groupBy("realm_id", "item", "start").agg(F.min("price").alias("price")))
 
     prices = lowest.select("realm_id", "item", "price", F.lit(1).alias("n")).unionByName(
         priced.select("realm_id", "item", "price", F.lit(0).alias("n"))).groupBy("realm_id", "item", "price").agg(F.sum("n").alias("n"))

@@ -71,3 +71,8 @@ def test_bid_changes_spread_with_the_history(rows):
     changes = history.bid_changes(rows)
     assert dealt_by(changes) == {"realm_id, auc"}
     assert {(r.auc, r.old_bid, r.new_bid) for r in changes.collect()} == {(a, 10, 11) for a in range(50)}
+
+
+def test_new_prices_spread_with_the_history(rows):
+    chances = deals.chance_of_better_deal(rows, market.current_market(rows), 3600)
+    assert dealt_by(chances) == {"realm_id, auc", "realm_id, item"}
