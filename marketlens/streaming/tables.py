@@ -18,7 +18,7 @@ from marketlens import schemas
 from marketlens.functions.time import utc_day
 from marketlens.operators import offers as offer_ops
 from marketlens.operators.history import ENDING_SOON
-from marketlens.operators.market import LISTING_KEY, SCAN_KEY
+from marketlens.operators.market import LISTING_KEY, newest_scans
 from marketlens.operators.search import market_versions, picks_at_request_time
 from marketlens.session import checkpoint_dir
 from marketlens.sources.versions import (current_files, partition_value, read_current, read_files,
@@ -40,9 +40,9 @@ def merge_latest_market(stored: DataFrame, batch: DataFrame) -> DataFrame:
     A late scan older than a realm's current one changes nothing; rows of
     the current scan arriving in several batches are combined.
     """
-    rows = stored.unionByName(batch.select(*schemas.HISTORY_COLUMNS)).dropDuplicates(SCAN_KEY)
-    newest = rows.groupBy("realm_id").agg(F.max("scan_ts").alias("scan_ts"))
-    return rows.join(newest, ["realm_id", "scan_ts"], "left_semi").dropDuplicates(LISTING_KEY)
+    rows = stored.unionByName(batch.select(*schemas.HISTORY_COLUMNS))
+    # One row per realm: older scans are gone before any listing is moved.
+    return rows.join(F.broadcast(newest_scans(rows)), ["realm_id", "scan_ts"], "left_semi").dropDuplicates(LISTING_KEY)
 
 
 def start_latest_market(spark: SparkSession, rows: DataFrame, table_dir: str, checkpoint: str,

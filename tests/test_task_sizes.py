@@ -76,3 +76,9 @@ def test_bid_changes_spread_with_the_history(rows):
 def test_new_prices_spread_with_the_history(rows):
     chances = deals.chance_of_better_deal(rows, market.current_market(rows), 3600)
     assert dealt_by(chances) == {"realm_id, auc", "realm_id, item"}
+
+
+def test_older_scans_are_dropped_before_listings_are_moved(spark, rows):
+    merged = merge_latest_market(spark.createDataFrame([], schemas.HISTORY), rows)
+    assert not re.search(r"hashpartitioning\([^)]*scan_ts", plan(merged))
+    assert {r.bid for r in merged.collect()} == {11} and merged.count() == 50
