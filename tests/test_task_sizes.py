@@ -82,3 +82,9 @@ def test_older_scans_are_dropped_before_listings_are_moved(spark, rows):
     merged = merge_latest_market(spark.createDataFrame([], schemas.HISTORY), rows)
     assert not re.search(r"hashpartitioning\([^)]*scan_ts", plan(merged))
     assert {r.bid for r in merged.collect()} == {11} and merged.count() == 50
+
+
+def test_hours_of_undercut_listings_spread_with_the_history(rows):
+    undercut = history.undercut_listings(rows)
+    assert dealt_by(undercut) == {"realm_id, auc", "realm_id, item, first_seen"}
+    assert re.search(r"partitioning\(realm_id#\d+, item#\d+L, hour#\d+, 10\)", plan(undercut))
