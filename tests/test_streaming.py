@@ -93,6 +93,34 @@ def sightings(realm, hour, aucs, landed, time_left="LONG"):
              "o", "r", dt.datetime(2026, 3, 2, landed)) for a in aucs]
 
 
+def test_hours_are_emitted_once_and_open_ones_are_kept_out_of_stream_state(spark, tmp_dir):
+    landing, out, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "out", "ckpt"))
+    stream = read_rows_stream(spark, landing + "/*", schemas.HISTORY)
+    parts = [sightings("1", 1, [1, 2], 1), sightings("1", 1, [2, 3], 3) + sightings("2", 2, [4], 3),
+             sightings("1", 9, [5], 9), sightings("1", 1, [6], 7) + sightings("1", 10, [7], 10)]
+    emitted = []
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, schemas.HISTORY).write.parquet(f"{landing}/p{i}")
+        query = feed.start_hourly_prices(spark, stream, out, ckpt, 6 * 3600, available_now=True)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+        emitted.append(sorted((r.realm_id, r.window_start.hour, r.n_listings)
+                              for r in feed.read_hourly_prices(spark, out).collect()))
+    ended = [("1", 1, 3), ("2", 2, 1)]
+    assert emitted == [[], [], ended, ended]
+
+
+def test_a_batch_of_hours_that_is_run_again_changes_nothing(spark, tmp_dir):
+    out, kept = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "kept")
+    parts = [sightings("1", 1, [1, 2], 1), sightings("1", 1, [3], 2) + sightings("1", 9, [4], 9), sightings("1", 20, [5], 20)]
+    for i, part in enumerate(parts):
+        batch = feed.rows_in_time(spark.createDataFrame(part, schemas.HISTORY), 6 * 3600)
+        for _ in range(2):
+            feed.emit_ended_hours(batch, i, out, kept, 6 * 3600)
+    got = sorted((r.window_start.hour, r.n_listings) for r in feed.read_hourly_prices(spark, out).collect())
+    assert got == [(1, 3), (9, 1)]
+
+
 def test_an_interrupted_change_leaves_the_table_and_is_made_up_for(spark, tmp_dir):
     table = os.path.join(tmp_dir, "table")
     first = spark.createDataFrame(sightings("1", 1, [1], 1) + sightings("2", 1, [7], 1), schemas.HISTORY)
