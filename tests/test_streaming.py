@@ -121,6 +121,52 @@ def test_a_batch_of_hours_that_is_run_again_changes_nothing(spark, tmp_dir):
     assert got == [(1, 3), (9, 1)]
 
 
+ITEMS = "id long, inventoryType int, itemLevel int, requiredLevel int"
+SLOTS = "character_id long, realm_id string, level int, money long, inventoryType int, worn_level int"
+
+
+def offer(auc, item, buyout):
+    return {"id": auc, "item": {"id": item}, "buyout": buyout, "quantity": 1}
+
+
+def test_upgrades_alert_each_character_once_without_state_for_each(spark, tmp_dir):
+    landing, out, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "out", "ckpt"))
+    items = spark.createDataFrame([(7, 1, 50, 1), (8, 2, 50, 1)], ITEMS)
+    rich = [(c, "1", 10, 100, slot, 20) for c in range(200) for slot in (1, 2)]
+    poor, no_chest = (900, "1", 10, 50, 1, 20), (901, "1", 10, 100, 2, 20)
+
+    def alerts_after(hour, auctions, slots):
+        land(landing, f"{hour}.json", [page(f"cr1/20260302T{hour}-p000.json", 1, auctions)])
+        listings = feed.listings_from_pages(feed.read_pages_stream(spark, landing))
+        query = feed.start_upgrade_alerts(spark, listings, items, spark.createDataFrame(slots, SLOTS), out, ckpt,
+                                          available_now=True)
+        query.awaitTermination()
+        assert sum(op.numRowsTotal for op in query.lastProgress.stateOperators) <= 3
+        rows = feed.read_upgrade_alerts(spark, out).collect()
+        assert len({(r.character_id, r.realm_id, r.auc) for r in rows}) == len(rows)
+        return {(r.character_id, r.auc): r.buyout for r in rows}
+
+    slots = [*rich, poor, no_chest]
+    first = alerts_after("01", [offer(1, 7, 100), offer(2, 7, 90)], slots)
+    assert first == {(c, auc): buyout for c in range(200) for auc, buyout in ((1, 100), (2, 90))}
+    # Cheaper now, and another item under the same number: only those not told before hear of them.
+    second = alerts_after("02", [offer(1, 7, 40), offer(2, 8, 90)], slots)
+    assert second == {**first, (900, 1): 40, (901, 2): 90}
+    # A character who has come into money since hears of a listing that has not changed.
+    third = alerts_after("03", [offer(1, 7, 40), offer(2, 7, 90)], [*rich, (900, "1", 10, 95, 1, 20), no_chest])
+    assert third == {**second, (900, 2): 90}
+
+
+def test_a_batch_of_upgrade_alerts_that_is_run_again_changes_nothing(spark, tmp_dir):
+    out, told = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "told")
+    slots = spark.createDataFrame([(1, "1", 10, 100, 1, 20), (2, "1", 10, 50, 1, 20)], SLOTS)
+    columns = "realm_id string, auc long, item long, inventoryType int, itemLevel int, requiredLevel int, buyout long"
+    for batch_id, buyout, want in ((0, 80, [1]), (0, 80, [1]), (1, 50, [1, 2]), (1, 50, [1, 2])):
+        offers = spark.createDataFrame([("1", None, 7, 1, 50, 1, buyout)], columns)
+        feed.emit_upgrade_alerts(offers, batch_id, slots, "a", out, told)
+        assert sorted(r.character_id for r in feed.read_upgrade_alerts(spark, out).collect()) == want
+
+
 def test_an_interrupted_change_leaves_the_table_and_is_made_up_for(spark, tmp_dir):
     table = os.path.join(tmp_dir, "table")
     first = spark.createDataFrame(sightings("1", 1, [1], 1) + sightings("2", 1, [7], 1), schemas.HISTORY)
